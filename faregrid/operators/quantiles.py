@@ -141,11 +141,26 @@ def _bucket_expr(buckets: int) -> Column:
     first = F.floor((F.asinh(v) + F.lit(711.0)) / F.lit(1422.0) * F.lit(buckets))
     width = hi / F.lit(2.0) - lo / F.lit(2.0)
     linear = F.floor(F.try_divide(v / F.lit(2.0) - lo / F.lit(2.0), width) * F.lit(buckets))
-    raw = F.when(F.isinf(lo) | F.isinf(hi), first).otherwise(linear)
+    unbounded = (F.abs(lo) == F.lit(float("inf"))) | (F.abs(hi) == F.lit(float("inf")))
+    raw = F.when(unbounded, first).otherwise(linear)
     clamped = F.least(F.greatest(F.coalesce(raw, F.lit(0)), F.lit(0)), F.lit(buckets - 1))
     return clamped.cast("int")
 
 
+def _candidates(values: DataFrame, probes: DataFrame) -> DataFrame:
+    """Values of each probe's group that lie inside the probe's range."""
+    v, p = values.alias("v"), probes.alias("p")
+    return v.join(
+        p,
+        (F.col("v." + _GID) == F.col("p." + _GID))
+        & (F.col("v." + _V) >= F.col("p." + _LO))
+        & (F.col("v." + _V) <= F.col("p." + _HI)),
+    ).select(
+        F.col("v." + _GID).alias(_GID), F.col("p." + _LO).alias(_LO),
+        F.col("p." + _HI).alias(_HI), F.col("v." + _V).alias(_V),
+    )
+
+
 def _hot_group_percentiles(
     rows: DataFrame,
     hot: DataFrame,
@@ -187,12 +202,7 @@ def _hot_group_percentiles(
         if open_targets.isEmpty():
             break
         probes = bounded_broadcast(open_targets.select(*probe_keys).distinct())
-        cand = values.join(
-            probes,
-            (values[_GID] == probes[_GID])
-            & (values[_V] >= probes[_LO])
-            & (values[_V] <= probes[_HI]),
-        ).select(values[_GID], probes[_LO], probes[_HI], values[_V])
+        cand = _candidates(values, probes)
         hist = (
             cand.withColumn(_B, _bucket_expr(buckets))
             .groupBy(*probe_keys, _B)
@@ -228,12 +238,7 @@ def _hot_group_percentiles(
     # Whatever is still open after max_passes, and every small probe, is read off by rank.
     to_finish = targets.where(F.col(_STATE) != "done")
     fprobes = bounded_broadcast(to_finish.select(*probe_keys).distinct())
-    fcand = values.join(
-        fprobes,
-        (values[_GID] == fprobes[_GID])
-        & (values[_V] >= fprobes[_LO])
-        & (values[_V] <= fprobes[_HI]),
-    ).select(values[_GID], fprobes[_LO], fprobes[_HI], values[_V])
+    fcand = _candidates(values, fprobes)
     ranked = fcand.withColumn(
         _C, F.row_number().over(Window.partitionBy(*probe_keys).orderBy(_V)) - F.lit(1)
     )
