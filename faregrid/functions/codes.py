@@ -37,6 +37,16 @@ RATE_CODES: dict[int, str] = {
 }
 
 
+def decode_sql(code: str, table: Mapping[int, str], default: str = UNKNOWN_LABEL) -> str:
+    """The same mapping as ``decode``, as a SQL CASE expression over column ``code``."""
+
+    def quote(text: str) -> str:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    whens = " ".join(f"WHEN {key} THEN {quote(label)}" for key, label in table.items())
+    return f"CASE {code} {whens} ELSE {quote(default)} END"
+
+
 def decode(code: Column, table: Mapping[int, str], default: str = UNKNOWN_LABEL) -> Column:
     """Map an integer code column to its label, ``default`` for other codes and NULL.
 

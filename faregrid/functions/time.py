@@ -22,6 +22,14 @@ def truncate_to_second(ts: Column | str) -> Column:
     )
 
 
+def truncate_to_second_sql(col: str) -> str:
+    """``truncate_to_second`` as a SQL expression over column ``col``."""
+    return (
+        f"make_timestamp_ntz(year({col}), month({col}), day({col}), "
+        f"hour({col}), minute({col}), second({col}))"
+    )
+
+
 def hour_start(ts: Column | str) -> Column:
     """The ``timestamp_ntz`` cut down to its clock hour."""
     ts = _col(ts)

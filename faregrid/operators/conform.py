@@ -14,8 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faregrid.functions.codes import PAYMENT_TYPES, RATE_CODES, VENDORS, decode
-from faregrid.functions.time import truncate_to_second
+from faregrid.functions.codes import PAYMENT_TYPES, RATE_CODES, VENDORS, decode_sql
+from faregrid.functions.time import truncate_to_second_sql
 from faregrid.sources.tables import FACT_SCHEMA
 
 # The first pickup date the fact table takes in.
@@ -75,18 +75,18 @@ ZERO_FILLED = (
 )
 
 
-def _fleet_projection(df: DataFrame, fleet: str, renames: Mapping[str, str]) -> list[Column]:
+def _fleet_projection(df: DataFrame, fleet: str, renames: Mapping[str, str]) -> list[str]:
     present = {renames.get(c, c): c for c in df.columns}
     cols = []
     for name, dtype in RAW_COLUMNS:
         if name == "taxi_type":
-            cols.append(F.lit(fleet).alias(name))
+            cols.append(f"'{fleet}' AS {name}")
         elif name in present:
             # Whole-number columns arrive as doubles in some fleets; try_cast keeps
             # NULL as NULL (and turns a NaN into NULL) instead of failing the job.
-            cols.append(F.col(present[name]).try_cast(dtype).alias(name))
+            cols.append(f"try_cast(`{present[name]}` AS {dtype}) AS {name}")
         else:
-            cols.append(F.lit(None).cast(dtype).alias(name))
+            cols.append(f"CAST(NULL AS {dtype}) AS {name}")
     return cols
 
 
@@ -103,15 +103,15 @@ def unify_fleets(
     renames = FLEET_RENAMES if renames is None else renames
     out = None
     for fleet, df in frames.items():
-        part = df.select(*_fleet_projection(df, fleet, renames.get(fleet, {})))
+        part = df.selectExpr(*_fleet_projection(df, fleet, renames.get(fleet, {})))
         out = part if out is None else out.unionByName(part)
     if out is None:
         raise ValueError("unify_fleets needs at least one fleet")
     return out
 
 
-def _zero_filled(name: str) -> Column:
-    return F.coalesce(F.nanvl(F.col(name), F.lit(0.0)), F.lit(0.0)).alias(name)
+def _zero_filled(name: str) -> str:
+    return f"coalesce(nanvl({name}, 0D), 0D)"
 
 
 def conform_trips(raw: DataFrame) -> DataFrame:
@@ -123,30 +123,29 @@ def conform_trips(raw: DataFrame) -> DataFrame:
     - location ids and passenger count turn NULL into 0;
     - vendor, payment and rate codes become labels, ``Unknown`` for other codes;
     - ``trip_type`` becomes text ('1', '2') or NULL.
+
+    The projection is one ``selectExpr``: every column is a built-in expression
+    evaluated inside whole-stage codegen.
     """
-    pickup = truncate_to_second("pickup_datetime")
+    pickup = truncate_to_second_sql("pickup_datetime")
     cols = {
-        "taxi_type": F.col("taxi_type"),
+        "taxi_type": "taxi_type",
         "pickup_datetime": pickup,
-        "dropoff_datetime": truncate_to_second("dropoff_datetime"),
+        "dropoff_datetime": truncate_to_second_sql("dropoff_datetime"),
     }
     for name in ZERO_FILLED:
         cols[name] = _zero_filled(name)
-    cols["airport_fee"] = F.when(F.isnan("airport_fee"), F.lit(None).cast("double")).otherwise(
-        F.col("airport_fee")
-    )
-    cols["vendor_id"] = decode(F.col("vendor_id"), VENDORS)
-    cols["pickup_location_id"] = F.coalesce(F.col("pickup_location_id"), F.lit(0)).cast("bigint")
-    cols["dropoff_location_id"] = F.coalesce(F.col("dropoff_location_id"), F.lit(0)).cast("bigint")
-    cols["passenger_count"] = F.coalesce(
-        F.col("passenger_count").try_cast("smallint"), F.lit(0).cast("smallint")
-    )
-    cols["payment_type"] = decode(F.col("payment_type"), PAYMENT_TYPES)
-    cols["ratecode"] = decode(F.col("ratecode_id"), RATE_CODES)
-    cols["trip_type"] = F.col("trip_type").cast("string")
-    cols["pickup_date"] = F.to_date(pickup)
-    return raw.select(
-        *[cols[f.name].cast(f.dataType).alias(f.name) for f in FACT_SCHEMA.fields]
+    cols["airport_fee"] = "CASE WHEN isnan(airport_fee) THEN NULL ELSE airport_fee END"
+    cols["vendor_id"] = decode_sql("vendor_id", VENDORS)
+    cols["pickup_location_id"] = "coalesce(pickup_location_id, 0)"
+    cols["dropoff_location_id"] = "coalesce(dropoff_location_id, 0)"
+    cols["passenger_count"] = "coalesce(try_cast(passenger_count AS smallint), CAST(0 AS smallint))"
+    cols["payment_type"] = decode_sql("payment_type", PAYMENT_TYPES)
+    cols["ratecode"] = decode_sql("ratecode_id", RATE_CODES)
+    cols["trip_type"] = "CAST(trip_type AS string)"
+    cols["pickup_date"] = f"to_date({pickup})"
+    return raw.selectExpr(
+        *[f"CAST({cols[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in FACT_SCHEMA.fields]
     )
 
 

@@ -30,7 +30,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregrid.operators.lookup import bounded_broadcast
+from faregrid.operators.lookup import fits_broadcast
 
 # Groups with more values than this use the distributed selection.
 DEFAULT_HOT_GROUP_ROWS = 2_000_000
@@ -110,16 +110,19 @@ def grouped_percentiles(
     if hot_group_rows is None:
         return data.groupBy(*keys).agg(*aggs, *pct_cols) if (aggs or pct_cols) else data
     sizes = data.groupBy(*keys).agg(F.count(_V).alias(_N))
-    hot_sizes = sizes.where(F.col(_N) > F.lit(hot_group_rows))
-    if hot_sizes.isEmpty():
+    # One aggregation pass finds the hot groups; the (small) result is written
+    # to the checkpoint folder so it is neither recomputed nor lost.
+    hot = sizes.where(F.col(_N) > F.lit(hot_group_rows)).select(*keys).checkpoint()
+    if hot.isEmpty():
         return data.groupBy(*keys).agg(*aggs, *pct_cols)
 
-    hot = hot_sizes.select(*keys).checkpoint()
-    hot_side = bounded_broadcast(hot)
+    # At most (rows / hot_group_rows) groups are hot; broadcast them only if that is small.
+    small = fits_broadcast(hot)
+    hot_side = F.broadcast(hot) if small else hot
     cold = _key_join(data, hot_side, keys, "left_anti").groupBy(*keys).agg(*aggs, *pct_cols)
     hot_rows = _key_join(data, hot_side, keys, "left_semi")
     hot_pcts = _hot_group_percentiles(
-        hot_rows, hot, keys, percentages, finish_rows, buckets, max_passes
+        hot_rows, hot, keys, percentages, finish_rows, buckets, max_passes, small
     )
     if aggs:
         hot_aggs = hot_rows.groupBy(*keys).agg(*aggs)
@@ -169,9 +172,10 @@ def _hot_group_percentiles(
     finish_rows: int,
     buckets: int,
     max_passes: int,
+    small_groups: bool,
 ) -> DataFrame:
     groups = hot.withColumn(_GID, F.monotonically_increasing_id()).checkpoint()
-    groups_side = bounded_broadcast(groups)
+    groups_side = F.broadcast(groups) if small_groups else groups
     values = (
         _key_join(rows.select(*keys, _V).where(F.col(_V).isNotNull()), groups_side, keys, "inner")
         .select(_GID, _V)
@@ -201,7 +205,7 @@ def _hot_group_percentiles(
         open_targets = targets.where(F.col(_STATE) == "open")
         if open_targets.isEmpty():
             break
-        probes = bounded_broadcast(open_targets.select(*probe_keys).distinct())
+        probes = open_targets.select(*probe_keys).distinct()
         cand = _candidates(values, probes)
         hist = (
             cand.withColumn(_B, _bucket_expr(buckets))
@@ -237,7 +241,7 @@ def _hot_group_percentiles(
 
     # Whatever is still open after max_passes, and every small probe, is read off by rank.
     to_finish = targets.where(F.col(_STATE) != "done")
-    fprobes = bounded_broadcast(to_finish.select(*probe_keys).distinct())
+    fprobes = to_finish.select(*probe_keys).distinct()
     fcand = _candidates(values, fprobes)
     ranked = fcand.withColumn(
         _C, F.row_number().over(Window.partitionBy(*probe_keys).orderBy(_V)) - F.lit(1)

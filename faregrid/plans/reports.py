@@ -82,14 +82,14 @@ def revenue_by_day_zone(fact: DataFrame, zones: DataFrame) -> DataFrame:
 def revenue_by_week(fact: DataFrame) -> DataFrame:
     """Trips and revenue per week (starting Sunday) and fleet; no filter."""
     out = fact.groupBy(
-        week_start_sunday("pickup_datetime").alias("week"), "taxi_type"
+        week_start_sunday("pickup_date").alias("week"), "taxi_type"
     ).agg(_count("trips_count"), *_money())
     return out.orderBy("week", "taxi_type")
 
 
 def revenue_by_month(fact: DataFrame) -> DataFrame:
     """Trips and revenue per calendar month and fleet; stray months keep their own rows."""
-    out = fact.groupBy(month_start("pickup_datetime").alias("month"), "taxi_type").agg(
+    out = fact.groupBy(month_start("pickup_date").alias("month"), "taxi_type").agg(
         _count("trips_count"), *_money()
     )
     return out.orderBy("month", "taxi_type")
@@ -98,7 +98,7 @@ def revenue_by_month(fact: DataFrame) -> DataFrame:
 def revenue_by_vendor_month(fact: DataFrame) -> DataFrame:
     """Trips and revenue per month, fleet and meter vendor label."""
     return (
-        fact.groupBy(month_start("pickup_datetime").alias("month"), "taxi_type", "vendor_id")
+        fact.groupBy(month_start("pickup_date").alias("month"), "taxi_type", "vendor_id")
         .agg(_count("trips_count"), F.sum("total_amount").alias("total_revenue"))
         .orderBy("month", "taxi_type", "vendor_id")
     )
@@ -126,7 +126,7 @@ def fee_breakdown_by_month(fact: DataFrame) -> DataFrame:
         "improvement_surcharge", "congestion_surcharge", "airport_fee", "total_amount",
     ]
     return (
-        fact.groupBy(month_start("pickup_datetime").alias("month"), "taxi_type")
+        fact.groupBy(month_start("pickup_date").alias("month"), "taxi_type")
         .agg(_count("trips_count"), *[F.sum(c).alias(c) for c in parts])
         .orderBy("month", "taxi_type")
     )
@@ -141,7 +141,7 @@ def payment_mix_by_month(fact: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     agg = fact.groupBy(
-        month_start("pickup_datetime").alias("month"), "taxi_type", "payment_type"
+        month_start("pickup_date").alias("month"), "taxi_type", "payment_type"
     ).agg(_count("trips_count"), F.sum("total_amount").alias("total_revenue"))
     month_total = F.sum("trips_count").over(Window.partitionBy("month", "taxi_type"))
     return agg.select(
@@ -276,7 +276,7 @@ def zone_month_rate_trend(
 ) -> DataFrame:
     """Median revenue per hour per pickup zone name and month, timed trips."""
     rows = with_pickup_zone(_timed(fact), zones, ["zone"]).withColumn(
-        "month", month_start("pickup_datetime")
+        "month", month_start("pickup_date")
     )
     out = _median(rows, ["pickup_zone", "month"], revenue_per_hour(),
                   "median_revenue_per_hour", "trips_count", hot_group_rows)
@@ -378,7 +378,7 @@ def trips_with_zones(fact: DataFrame, zones: DataFrame) -> DataFrame:
 def fleet_share_by_borough_month(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Yellow and green trips and green's share per month and pickup borough."""
     rows = with_pickup_zone(fact, zones, ["borough"])
-    out = rows.groupBy(month_start("pickup_datetime").alias("month"), "pickup_borough").agg(
+    out = rows.groupBy(month_start("pickup_date").alias("month"), "pickup_borough").agg(
         F.count_if(F.col("taxi_type") == "yellow").alias("yellow_trips"),
         F.count_if(F.col("taxi_type") == "green").alias("green_trips"),
     )
