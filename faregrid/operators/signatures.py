@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faregrid.functions.time import trip_month
-from faregrid.operators.conform import ntz_literal
 
 SIGNATURE = ("pickup_location_id", "dropoff_location_id", "payment_type", "pickup_hour")
 
@@ -38,12 +37,15 @@ def signature_rows(fact: DataFrame) -> DataFrame:
 
 
 def month_range(month: int) -> Column:
-    """``pickup_datetime`` inside the month ``month`` (YYYYMM), as a pushable range."""
+    """``pickup_date`` inside the month ``month`` (YYYYMM).
+
+    On the stored fact table this prunes the scan to the month's partitions.
+    """
     year, mon = divmod(month, 100)
-    first = dt.datetime(year, mon, 1)
-    nxt = dt.datetime(year + (mon == 12), 1 if mon == 12 else mon + 1, 1)
-    ts = F.col("pickup_datetime")
-    return (ts >= ntz_literal(first)) & (ts < ntz_literal(nxt))
+    first = dt.date(year, mon, 1)
+    nxt = dt.date(year + (mon == 12), 1 if mon == 12 else mon + 1, 1)
+    d = F.col("pickup_date")
+    return (d >= F.lit(first)) & (d < F.lit(nxt))
 
 
 def slice_flags(fact: DataFrame, slices: Mapping[str, tuple[str, int]]) -> DataFrame:
