@@ -14,28 +14,35 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def truncate_to_second(ts: Column | str) -> Column:
-    """Drop the fraction of a second from a ``timestamp_ntz``."""
-    ts = _col(ts)
-    return F.make_timestamp_ntz(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts)
-    )
+_EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def _floor_to_micros_sql(col: str, unit_micros: int) -> str:
+    # Microseconds since the wall-clock epoch, floored to the unit: pure integer
+    # arithmetic on timestamp_ntz, so no time zone is ever consulted.
+    since = f"timestampdiff(MICROSECOND, {_EPOCH_NTZ}, {col})"
+    return f"timestampadd(MICROSECOND, -pmod({since}, {unit_micros}), {col})"
 
 
 def truncate_to_second_sql(col: str) -> str:
     """``truncate_to_second`` as a SQL expression over column ``col``."""
-    return (
-        f"make_timestamp_ntz(year({col}), month({col}), day({col}), "
-        f"hour({col}), minute({col}), second({col}))"
-    )
+    return _floor_to_micros_sql(col, 1_000_000)
+
+
+def truncate_to_second(ts: Column | str) -> Column:
+    """Drop the fraction of a second from a ``timestamp_ntz``."""
+    return F.expr(truncate_to_second_sql(ts)) if isinstance(ts, str) else _floor(ts, 1_000_000)
 
 
 def hour_start(ts: Column | str) -> Column:
     """The ``timestamp_ntz`` cut down to its clock hour."""
-    ts = _col(ts)
-    return F.make_timestamp_ntz(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
-    )
+    return F.expr(_floor_to_micros_sql(ts, 3_600_000_000)) if isinstance(ts, str) else _floor(ts, 3_600_000_000)
+
+
+def _floor(ts: Column, unit_micros: int) -> Column:
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    since = F.timestamp_diff("MICROSECOND", epoch, ts)
+    return F.timestamp_add("MICROSECOND", -F.pmod(since, F.lit(unit_micros)), ts)
 
 
 def day_of_week(ts: Column | str) -> Column:

@@ -143,7 +143,8 @@ def conform_trips(raw: DataFrame) -> DataFrame:
     cols["payment_type"] = decode_sql("payment_type", PAYMENT_TYPES)
     cols["ratecode"] = decode_sql("ratecode_id", RATE_CODES)
     cols["trip_type"] = "CAST(trip_type AS string)"
-    cols["pickup_date"] = f"to_date({pickup})"
+    # Cutting the fraction of a second never changes the date.
+    cols["pickup_date"] = "to_date(pickup_datetime)"
     return raw.selectExpr(
         *[f"CAST({cols[f.name]} AS {f.dataType.simpleString()}) AS {f.name}" for f in FACT_SCHEMA.fields]
     )

@@ -166,3 +166,22 @@ def test_busiest_zones_ranks_within_fleet(spark):
     assert [(r.taxi_type, r.rank, r.pickup_location_id) for r in out] == [
         ("green", 1, 3), ("yellow", 1, 1), ("yellow", 2, 2)
     ]
+
+
+def test_truncation_ignores_session_time_zone(spark):
+    from faregrid.functions.time import hour_start, truncate_to_second
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql(
+            "SELECT timestamp_ntz'2024-03-10 02:30:15.75' AS t "  # inside a daylight-saving gap
+            "UNION ALL SELECT timestamp_ntz'1969-12-31 23:59:59.5'"
+        )
+        got = [tuple(r) for r in df.select(truncate_to_second("t"), hour_start("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [
+        (dt.datetime(2024, 3, 10, 2, 30, 15), dt.datetime(2024, 3, 10, 2, 0)),
+        (dt.datetime(1969, 12, 31, 23, 59, 59), dt.datetime(1969, 12, 31, 23, 0)),
+    ]
