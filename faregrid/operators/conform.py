@@ -110,11 +110,12 @@ def unify_fleets(
     return out
 
 
-def _zero_filled(name: str) -> str:
-    return f"coalesce(nanvl({name}, 0D), 0D)"
+def _zero_filled(name: str, float32: bool) -> str:
+    filled = f"coalesce(nanvl({name}, 0D), 0D)"
+    return f"CAST(CAST({filled} AS float) AS double)" if float32 else filled
 
 
-def conform_trips(raw: DataFrame) -> DataFrame:
+def conform_trips(raw: DataFrame, float32: bool = False) -> DataFrame:
     """Decoded, zero-filled fact rows with a ``pickup_date``; no row is dropped.
 
     - timestamps are cut to whole seconds;
@@ -124,6 +125,8 @@ def conform_trips(raw: DataFrame) -> DataFrame:
     - vendor, payment and rate codes become labels, ``Unknown`` for other codes;
     - ``trip_type`` becomes text ('1', '2') or NULL.
 
+    ``float32=True`` rounds the nine measures to single precision (as a store
+    with 32-bit floats would hold them) while keeping the double columns.
     The projection is one ``selectExpr``: every column is a built-in expression
     evaluated inside whole-stage codegen.
     """
@@ -134,7 +137,7 @@ def conform_trips(raw: DataFrame) -> DataFrame:
         "dropoff_datetime": truncate_to_second_sql("dropoff_datetime"),
     }
     for name in ZERO_FILLED:
-        cols[name] = _zero_filled(name)
+        cols[name] = _zero_filled(name, float32)
     cols["airport_fee"] = "CASE WHEN isnan(airport_fee) THEN NULL ELSE airport_fee END"
     cols["vendor_id"] = decode_sql("vendor_id", VENDORS)
     cols["pickup_location_id"] = "coalesce(pickup_location_id, 0)"

@@ -25,6 +25,7 @@ from faregrid.operators.conform import (
 from faregrid.operators.dedupe import drop_repeats
 from faregrid.plans.metrics import latest_loaded_date
 from faregrid.sources.fleets import read_fleet
+from faregrid.sources.jdbc import replace_rows
 from faregrid.sources.tables import (
     append_table,
     read_fact,
@@ -166,24 +167,30 @@ def catch_up(
     fact_path: str,
     floor: dt.date = FACT_FLOOR,
     days_per_commit: int | None = None,
+    max_days: int | None = None,
 ) -> None:
     """Load every source day after the watermark, as repeated daily runs would.
 
     Days on or before the watermark are never reloaded, even if the source
-    holds more rows for them.  By default all pending days are written in one
+    holds more rows for them.  ``max_days`` loads only the first that many
+    pending days (a bounded catch-up; the next run continues after them).  By default all pending days are written in one
     job; ``days_per_commit`` commits them in ascending groups instead, so a
     stop between commits loses at most one group and a rerun continues after
     the last committed day.
     """
     start = _start_after(latest_loaded_date(read_fact(spark, fact_path)), floor)
     pending = raw.where(day_range("pickup_datetime", start))
-    if not days_per_commit:
+    if not days_per_commit and not max_days:
         write_fact_days(conform_trips(pending), fact_path)
         return
+    # The pending days (at most one row per calendar day) decide the commit groups.
     days = [
         r[0]
         for r in pending.select(F.to_date("pickup_datetime").alias("d")).distinct().orderBy("d").collect()
     ]
+    if max_days:
+        days = days[:max_days]
+    days_per_commit = days_per_commit or len(days) or 1
     for i in range(0, len(days), days_per_commit):
         group = days[i:i + days_per_commit]
         write_fact_days(conform_trips(raw.where(day_range("pickup_datetime", group[0], group[-1]))), fact_path)
@@ -272,8 +279,7 @@ def copy_sample(raw: DataFrame, target_path: str, n: int = 100_000) -> None:
 
 def copy_sample_jdbc(raw: DataFrame, url: str, table: str, properties: dict, n: int = 100_000) -> None:
     """Replace a database table with up to ``n`` raw rows, in batches of 10,000."""
-    props = {"batchsize": "10000", **properties}
-    raw.limit(n).write.jdbc(url, table, mode="overwrite", properties=props)
+    replace_rows(raw.limit(n), url, table, properties)
 
 
 def dedupe_staging(raw: DataFrame, target_path: str) -> None:

@@ -10,6 +10,7 @@ from faregrid.sources.fleets import (
     read_fleets,
     table_path,
 )
+from faregrid.sources.jdbc import append_rows, read_days, replace_rows
 from faregrid.sources.tables import (
     append_table,
     read_fact,
@@ -26,13 +27,16 @@ __all__ = [
     "GREEN_SCHEMA",
     "YELLOW_SCHEMA",
     "ZONE_COLUMNS",
+    "append_rows",
     "append_table",
     "read_fact",
     "read_fleet",
+    "read_days",
     "read_fleets",
     "read_table",
     "read_zone_csv",
     "read_zone_table",
+    "replace_rows",
     "replace_table",
     "table_path",
     "work_dir",

@@ -117,3 +117,53 @@ def test_dedupe_keeps_one_of_each(spark, scratch):
     raw = raw_df(spark, [base, base, base, other, trip(dt.datetime(2024, 1, 2, 8), fare_amount=1.0)])
     loading.dedupe_staging(raw, f"{scratch}/d")
     assert spark.read.parquet(f"{scratch}/d").count() == 3
+
+
+def test_catch_up_max_days(spark, scratch, small_raw):
+    path = f"{scratch}/fact"
+    loading.catch_up(spark, small_raw, path, max_days=2)
+    assert sorted({r.pickup_date.day for r in read_fact(spark, path).collect()}) == [1, 2]
+    loading.catch_up(spark, small_raw, path, max_days=2)
+    assert sorted({r.pickup_date.day for r in read_fact(spark, path).collect()}) == [1, 2, 4, 5]
+
+
+def test_zone_csv_load(spark, scratch):
+    from faregrid.sources.zones import read_zone_csv
+
+    # made-up zone rows in the lookup file's layout: quoted, 'N/A' markers, a comma inside quotes
+    text = (
+        '"LocationID","Borough","Zone","service_zone"\n'
+        '1,"Airfield","Airfield Terminal","Airports"\n'
+        '2,"Northbank","Copper Yards, North","Core Zone"\n'
+        '3,"Unknown","N/A","N/A"\n'
+        '4,"N/A","Beyond Limits",\n'
+    )
+    path = f"{scratch}/zones.csv"
+    with open(path, "w") as fh:
+        fh.write(text)
+    zones = loading.load_zones(read_zone_csv(spark, path))
+    loading.store_zones(zones, f"{scratch}/dim")
+    loading.store_zones(zones, f"{scratch}/dim")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/dim").collect())
+    assert got == [
+        (1, "Airfield", "Airfield Terminal", "Airports"),
+        (2, "Northbank", "Copper Yards, North", "Core Zone"),
+        (3, "Unknown", "", ""),
+        (4, "", "Beyond Limits", ""),
+    ]
+
+
+def test_float32_narrowing(spark):
+    raw = raw_df(spark, [trip(dt.datetime(2024, 1, 2, 8), fare_amount=19.99)])
+    assert conform_trips(raw).first().fare_amount == 19.99
+    assert conform_trips(raw, float32=True).first().fare_amount == pytest.approx(19.98999977, abs=1e-8)
+
+
+def test_jdbc_day_predicates():
+    from faregrid.sources.jdbc import day_predicates
+
+    preds = day_predicates("pickup_datetime", dt.date(2024, 1, 31), dt.date(2024, 2, 1))
+    assert preds == [
+        "pickup_datetime >= '2024-01-31 00:00:00' AND pickup_datetime < '2024-02-01 00:00:00'",
+        "pickup_datetime >= '2024-02-01 00:00:00' AND pickup_datetime < '2024-02-02 00:00:00'",
+    ]
