@@ -277,3 +277,15 @@ def unknown_zone_ids(spark, source_dir):
 
 def trailing_window_metrics(spark, source_dir):
     return metrics.trailing_window_metrics(fact(spark, source_dir))
+
+
+def tip_share_by_zone(spark, source_dir):
+    return reports.tip_share_by_zone(*_fz(spark, source_dir))
+
+
+def airport_trip_profile(spark, source_dir):
+    return reports.airport_trip_profile(fact(spark, source_dir))
+
+
+def refund_lines_by_month(spark, source_dir):
+    return reports.refund_lines_by_month(fact(spark, source_dir))

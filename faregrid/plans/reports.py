@@ -494,3 +494,51 @@ def approx_rate_heatmap(fact: DataFrame, accuracy: int = DEFAULT_APPROX_ACCURACY
     return out.select("day_of_week", "pickup_hour", "median_hourly_rate", "total_trips").orderBy(
         "day_of_week", "pickup_hour"
     )
+
+
+# --- further views of tipping, airport trips and refunds ---------------------
+
+
+def tip_share_by_zone(
+    fact: DataFrame, zones: DataFrame, min_fare: float = 2.5,
+    *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
+) -> DataFrame:
+    """Median tip share of fare per pickup zone name, card trips with fare >= min_fare.
+
+    Only card payments are used: their tips are recorded, cash tips mostly are not.
+    """
+    rows = fact.where((F.col("payment_type") == "Credit card") & (F.col("fare_amount") >= min_fare))
+    rows = with_pickup_zone(rows, zones, ["zone"])
+    out = _median(
+        rows, ["pickup_zone"], F.try_divide(F.col("tip_amount"), F.col("fare_amount")),
+        "median_tip_ratio", "trips_count", hot_group_rows,
+        [F.sum("tip_amount").alias("total_tips"), F.sum("fare_amount").alias("total_fare")],
+    )
+    return out.select(
+        "pickup_zone", "trips_count", "median_tip_ratio", "total_tips", "total_fare"
+    ).orderBy(F.desc("median_tip_ratio"), "pickup_zone")
+
+
+def airport_trip_profile(fact: DataFrame) -> DataFrame:
+    """Trips charged an airport fee, per month and fleet: count, fees, revenue, mean distance."""
+    rows = fact.where(F.col("airport_fee") > 0)
+    return (
+        rows.groupBy(month_start("pickup_date").alias("month"), "taxi_type")
+        .agg(
+            _count("trips_count"),
+            F.sum("airport_fee").alias("total_airport_fees"),
+            F.sum("total_amount").alias("total_revenue"),
+            F.avg("trip_distance").alias("avg_distance_miles"),
+        )
+        .orderBy("month", "taxi_type")
+    )
+
+
+def refund_lines_by_month(fact: DataFrame) -> DataFrame:
+    """Refund lines (negative total charged) per month, fleet and payment label."""
+    rows = fact.where(F.col("total_amount") < 0)
+    return (
+        rows.groupBy(month_start("pickup_date").alias("month"), "taxi_type", "payment_type")
+        .agg(_count("refund_lines"), F.sum("total_amount").alias("refunded_amount"))
+        .orderBy("month", "taxi_type", "payment_type")
+    )

@@ -55,6 +55,9 @@ JOBS = {
     "stream_ingest_fleet_files": stream_jobs.stream_ingest_fleet_files,
     "stream_revenue_by_day": stream_jobs.stream_revenue_by_day,
     "stream_hourly_pickups": stream_jobs.stream_hourly_pickups,
+    "tip_share_by_zone": jobs.tip_share_by_zone,
+    "airport_trip_profile": jobs.airport_trip_profile,
+    "refund_lines_by_month": jobs.refund_lines_by_month,
 }
 
 
