@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregrid.operators.lookup import fits_broadcast
+from faregrid.sources.tables import checkpoint_base
 
 # Groups with more values than this use the distributed selection.
 DEFAULT_HOT_GROUP_ROWS = 2_000_000
@@ -109,6 +110,7 @@ def grouped_percentiles(
     pct_cols = [_spark_percentile(_V, p).alias(name) for name, p in percentages.items()]
     if hot_group_rows is None:
         return data.groupBy(*keys).agg(*aggs, *pct_cols) if (aggs or pct_cols) else data
+    checkpoint_base(df.sparkSession)
     sizes = data.groupBy(*keys).agg(F.count(_V).alias(_N))
     # One aggregation pass finds the hot groups; the (small) result is written
     # to the checkpoint folder so it is neither recomputed nor lost.
