@@ -49,10 +49,10 @@ def window_metrics(
     window_start + n_days and the latest raw pickup date.  The two bounds are
     scalars, read once and applied as literal filters, so the scan of a stored
     fact table is pruned to the window's partitions.  No rows when either
-    table is empty.
+    table is empty.  ``n_days=0`` gives a window of the latest loaded day alone.
     """
-    if n_days <= 0:
-        raise ValueError("n_days must be positive")
+    if n_days < 0:
+        raise ValueError("n_days must not be negative")
     spark = fact.sparkSession
     start = latest_loaded_date(fact)
     source_end = latest_source_date(raw)
