@@ -111,27 +111,26 @@ def grouped_percentiles(
     if hot_group_rows is None:
         return data.groupBy(*keys).agg(*aggs, *pct_cols) if (aggs or pct_cols) else data
     checkpoint_base(df.sparkSession)
-    sizes = data.groupBy(*keys).agg(F.count(_V).alias(_N))
-    # One aggregation pass finds the hot groups; the (small) result is written
-    # to the checkpoint folder so it is neither recomputed nor lost.
-    hot = sizes.where(F.col(_N) > F.lit(hot_group_rows)).select(*keys).checkpoint()
+    # One aggregation pass sizes every group and computes the other aggregates;
+    # the result (one row per group) is checkpointed so later steps reuse it.
+    stats = data.groupBy(*keys).agg(F.count(_V).alias(_N), *aggs).checkpoint()
+    agg_names = [c for c in stats.columns if c not in keys and c != _N]
+    hot = stats.where(F.col(_N) > F.lit(hot_group_rows)).select(*keys)
     if hot.isEmpty():
         return data.groupBy(*keys).agg(*aggs, *pct_cols)
 
     # At most (rows / hot_group_rows) groups are hot; broadcast them only if that is small.
     small = fits_broadcast(hot)
     hot_side = F.broadcast(hot) if small else hot
-    cold = _key_join(data, hot_side, keys, "left_anti").groupBy(*keys).agg(*aggs, *pct_cols)
-    hot_rows = _key_join(data, hot_side, keys, "left_semi")
-    hot_pcts = _hot_group_percentiles(
-        hot_rows, hot, keys, percentages, finish_rows, buckets, max_passes, small
+    pcts = _hot_group_percentiles(
+        _key_join(data, hot_side, keys, "left_semi"), hot, keys, percentages,
+        finish_rows, buckets, max_passes, small,
     )
-    if aggs:
-        hot_aggs = hot_rows.groupBy(*keys).agg(*aggs)
-        hot_out = _key_join(hot_aggs, hot_pcts, keys, "inner")
-    else:
-        hot_out = hot_pcts
-    return cold.unionByName(hot_out.select(*cold.columns))
+    if not stats.where(F.col(_N) <= F.lit(hot_group_rows)).isEmpty():
+        cold = _key_join(data, hot_side, keys, "left_anti").groupBy(*keys).agg(*pct_cols)
+        pcts = cold.unionByName(pcts.select(*cold.columns))
+    out = _key_join(stats, pcts, keys, "inner")
+    return out.select(*keys, *agg_names, *percentages.keys())
 
 
 def _bucket_expr(buckets: int) -> Column:

@@ -38,7 +38,7 @@ def make_rows(seed=7):
     return rows
 
 
-@pytest.mark.parametrize("hot_group_rows,finish_rows,buckets", [(100, 50, 8), (100, 5, 4), (400, 1000, 64)])
+@pytest.mark.parametrize("hot_group_rows,finish_rows,buckets", [(100, 50, 8), (100, 5, 4), (400, 1000, 64), (0, 3, 16)])
 def test_hot_groups_match_brute_force(spark, hot_group_rows, finish_rows, buckets):
     rows = make_rows()
     df = spark.createDataFrame(rows, "g string, x double")
