@@ -3,8 +3,10 @@
 No watermark is used: late records must still update the day or hour they
 belong to, however late they arrive.  The state is one row per key (a day and
 fleet, or an hour and borough), so it grows with the calendar, not with the
-number of trips.  Each batch rewrites the small result table in full, which
-makes a retried batch harmless.
+number of trips.  Each batch writes the complete, small result as its own
+partition (``batch_id``), replacing only that partition: a retried batch is
+written once, and a crash mid-write never leaves readers without the previous
+complete snapshot.  ``latest_snapshot`` reads the newest one.
 """
 
 from __future__ import annotations
@@ -24,9 +26,15 @@ from faregrid.operators.conform import ntz_literal
 from faregrid.streaming.landing import raw_stream
 
 
-def _replace_result(path: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _write_snapshot(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(path)
+        )
 
     return write
 
@@ -55,7 +63,7 @@ def stream_revenue_by_day(
 ) -> StreamingQuery:
     """Keep per-day, per-fleet trips and revenue in ``result_path`` current."""
     agg = revenue_by_day_stream(raw_stream(spark, landing_dir), floor)
-    return _start(agg, _replace_result(result_path), checkpoint, "complete", available_now)
+    return _start(agg, _write_snapshot(result_path), checkpoint, "complete", available_now)
 
 
 def hourly_pickups_stream(raw: DataFrame, zones: DataFrame, floor: dt.date = FACT_FLOOR) -> DataFrame:
@@ -77,7 +85,7 @@ def stream_hourly_pickups(
 ) -> StreamingQuery:
     """Keep pickups per hour and borough in ``result_path`` current."""
     agg = hourly_pickups_stream(raw_stream(spark, landing_dir), zones, floor)
-    return _start(agg, _replace_result(result_path), checkpoint, "complete", available_now)
+    return _start(agg, _write_snapshot(result_path), checkpoint, "complete", available_now)
 
 
 def stream_quality(
@@ -95,20 +103,13 @@ def stream_quality(
     def log_snapshot(batch: DataFrame, batch_id: int) -> None:
         graded = graded_rules(batch, rules, threshold=fail_threshold)
         rows = graded.select(ntz_literal(utc_now()).alias("checked_at"), *graded.columns)
-        (
-            rows.select(*LOG_SCHEMA.fieldNames())
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(log_path)
-        )
+        _write_snapshot(log_path)(rows.select(*LOG_SCHEMA.fieldNames()), batch_id)
 
     return _start(counts, log_snapshot, checkpoint, "complete", available_now)
 
 
-def latest_snapshot(spark: SparkSession, log_path: str) -> DataFrame:
-    """The quality snapshot of the last logged batch."""
-    log = spark.read.parquet(log_path)
-    last = log.agg(F.max("batch_id")).scalar()
-    return log.where(F.col("batch_id") == last).drop("batch_id").orderBy("check_name")
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The snapshot written by the last completed batch."""
+    snapshots = spark.read.parquet(path)
+    last = snapshots.agg(F.max("batch_id")).scalar()
+    return snapshots.where(F.col("batch_id") == last).drop("batch_id")

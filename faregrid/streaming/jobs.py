@@ -43,7 +43,7 @@ def stream_revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_revenue_by_day")
     q = aggregates.stream_revenue_by_day(spark, source_dir, f"{root}/result", f"{root}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/result").orderBy("trip_date", "taxi_type")
+    return aggregates.latest_snapshot(spark, f"{root}/result").orderBy("trip_date", "taxi_type")
 
 
 def stream_hourly_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,11 +51,11 @@ def stream_hourly_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
     zones = zone_dimension(spark, source_dir)
     q = aggregates.stream_hourly_pickups(spark, source_dir, zones, f"{root}/result", f"{root}/checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/result").orderBy("hour_start", "pickup_borough")
+    return aggregates.latest_snapshot(spark, f"{root}/result").orderBy("hour_start", "pickup_borough")
 
 
 def stream_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_quality")
     q = aggregates.stream_quality(spark, source_dir, f"{root}/log", f"{root}/checkpoint")
     q.awaitTermination()
-    return aggregates.latest_snapshot(spark, f"{root}/log")
+    return aggregates.latest_snapshot(spark, f"{root}/log").orderBy("check_name")
