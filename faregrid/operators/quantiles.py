@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faregrid.operators.lookup import fits_broadcast
-from faregrid.sources.tables import checkpoint_base
+from faregrid.sources.tables import work_dir
 
 # Groups with more values than this use the distributed selection.
 DEFAULT_HOT_GROUP_ROWS = 2_000_000
@@ -64,6 +64,17 @@ def _clean(value: Column) -> Column:
     return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value.cast("double"))
 
 
+def _durable(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as a table in the shared checkpoint folder and read back.
+
+    This cuts the lineage of the iterative steps like a checkpoint does, but in
+    a single job (a reliable checkpoint computes its input twice unless kept).
+    """
+    path = work_dir(df.sparkSession, f"percentiles/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` treating NULL keys as equal; right-side key columns are dropped."""
     renamed = right.select(
@@ -110,14 +121,13 @@ def grouped_percentiles(
     pct_cols = [_spark_percentile(_V, p).alias(name) for name, p in percentages.items()]
     if hot_group_rows is None:
         return data.groupBy(*keys).agg(*aggs, *pct_cols) if (aggs or pct_cols) else data
-    checkpoint_base(df.sparkSession)
     # One aggregation pass sizes every group and computes the other aggregates;
-    # the result (one row per group) is checkpointed so later steps reuse it.
-    stats = data.groupBy(*keys).agg(F.count(_V).alias(_N), *aggs).checkpoint()
+    # its result (one row per group) is written once and reused.
+    stats = _durable(data.groupBy(*keys).agg(F.count(_V).alias(_N), *aggs), "group_sizes")
+    if stats.where(F.col(_N) > F.lit(hot_group_rows)).isEmpty():
+        return data.groupBy(*keys).agg(*aggs, *pct_cols)
     agg_names = [c for c in stats.columns if c not in keys and c != _N]
     hot = stats.where(F.col(_N) > F.lit(hot_group_rows)).select(*keys)
-    if hot.isEmpty():
-        return data.groupBy(*keys).agg(*aggs, *pct_cols)
 
     # At most (rows / hot_group_rows) groups are hot; broadcast them only if that is small.
     small = fits_broadcast(hot)
@@ -175,12 +185,12 @@ def _hot_group_percentiles(
     max_passes: int,
     small_groups: bool,
 ) -> DataFrame:
-    groups = hot.withColumn(_GID, F.monotonically_increasing_id()).checkpoint()
+    groups = _durable(hot.withColumn(_GID, F.monotonically_increasing_id()), "groups")
     groups_side = F.broadcast(groups) if small_groups else groups
-    values = (
+    values = _durable(
         _key_join(rows.select(*keys, _V).where(F.col(_V).isNotNull()), groups_side, keys, "inner")
-        .select(_GID, _V)
-        .checkpoint()
+        .select(_GID, _V),
+        "values",
     )
     counts = values.groupBy(_GID).agg(F.count("*").alias(_N))
 
@@ -199,7 +209,8 @@ def _hot_group_percentiles(
         F.lit(0).cast("long").alias(_BELOW),
         F.lit("open").alias(_STATE),
         F.lit(None).cast("double").alias(_ANS),
-    ).checkpoint()
+    )
+    targets = _durable(targets, "targets")
 
     probe_keys = [_GID, _LO, _HI]
     for _ in range(max_passes):
@@ -238,7 +249,7 @@ def _hot_group_percentiles(
             .alias(_STATE),
             F.when(single, F.col("h." + _BMIN)).alias(_ANS),
         )
-        targets = targets.where(F.col(_STATE) != "open").unionByName(advanced).checkpoint()
+        targets = _durable(targets.where(F.col(_STATE) != "open").unionByName(advanced), "targets")
 
     # Whatever is still open after max_passes, and every small probe, is read off by rank.
     to_finish = targets.where(F.col(_STATE) != "done")
