@@ -97,5 +97,4 @@ def approx_distinct_signatures(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
             F.count(F.lit(1)).alias("trips_count"),
             F.approx_count_distinct(F.struct(*SIGNATURE), rsd).alias("approx_signatures"),
         )
-        .orderBy("taxi_type", "trip_month")
     )

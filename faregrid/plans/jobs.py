@@ -85,7 +85,7 @@ def duplicate_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     for fleet, df in frames.items():
         part = duplicate_profile(df.withColumn("taxi_type", F.lit(fleet)), ["taxi_type"])
         out = part if out is None else out.unionByName(part)
-    return out.orderBy("taxi_type")
+    return out
 
 
 def catch_up(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -234,7 +234,7 @@ def source_fact_reconciliation(
         F.coalesce("source_rows", F.lit(0)).cast("bigint").alias("source_rows"),
         F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows"),
         (F.coalesce("source_rows", F.lit(0)) - F.coalesce("fact_rows", F.lit(0))).cast("bigint").alias("missing_rows"),
-    ).orderBy("pickup_date", "taxi_type")
+    )
 
 
 def repair_partial_days(

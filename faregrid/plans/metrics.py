@@ -74,7 +74,6 @@ def window_metrics(
             F.lit(end).alias("window_end"),
             "taxi_type", "trips_count", "total_revenue", "avg_trip_amount",
         )
-        .orderBy("taxi_type")
     )
 
 
@@ -104,6 +103,4 @@ def trailing_window_metrics(fact: DataFrame, n_days: int = DEFAULT_WINDOW_DAYS)
         F.sum("day_trips").over(w).cast("bigint").alias("trips_count"),
         F.sum("day_revenue").over(w).alias("total_revenue"),
     )
-    return out.withColumn(
-        "avg_trip_amount", F.col("total_revenue") / F.col("trips_count")
-    ).orderBy("taxi_type", "pickup_date")
+    return out.withColumn("avg_trip_amount", F.col("total_revenue") / F.col("trips_count"))

@@ -27,7 +27,7 @@ COVERED_MONTHS = (202401, 202404, 202407)
 
 def trip_signatures(fact: DataFrame) -> DataFrame:
     """Distinct (fleet, month, signature) rows: the sets the migration reports compare."""
-    return signature_rows(fact).distinct().orderBy("taxi_type", "trip_month", *SIGNATURE)
+    return signature_rows(fact).distinct()
 
 
 def fleet_migration(
@@ -59,7 +59,6 @@ def migrated_signatures(
     return (
         flags.where(migration_conditions("e", "g", "y")["migrated"])
         .select(*SIGNATURE)
-        .orderBy(*SIGNATURE)
     )
 
 

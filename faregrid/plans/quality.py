@@ -62,16 +62,13 @@ def quality_by_fleet(
     fact: DataFrame, rules: Mapping[str, str] = DEFAULT_RULES, fail_threshold: float = FAIL_THRESHOLD
 ) -> DataFrame:
     """The graded checks computed for each fleet's rows alone."""
-    graded = graded_rules(rule_counts(fact, rules, ["taxi_type"]), rules, ["taxi_type"], fail_threshold)
-    return graded.orderBy("taxi_type", "check_name")
+    return graded_rules(rule_counts(fact, rules, ["taxi_type"]), rules, ["taxi_type"], fail_threshold)
 
 
 def quality_by_day(fact: DataFrame, rules: Mapping[str, str] = DEFAULT_RULES) -> DataFrame:
     """Failing rows per rule for every pickup day and fleet, to locate where bad rows come from."""
     counts = rule_counts(fact, rules, ["pickup_date", "taxi_type"])
-    return counts.select("pickup_date", "taxi_type", "total_rows", *rules).orderBy(
-        "pickup_date", "taxi_type"
-    )
+    return counts.select("pickup_date", "taxi_type", "total_rows", *rules)
 
 
 def freshness_lag(raw: DataFrame, fact: DataFrame, checked_at: dt.datetime | None = None) -> DataFrame:
@@ -160,5 +157,4 @@ def unknown_zone_ids(fact: DataFrame, zones: DataFrame) -> DataFrame:
         .select(
             "location_id", "pickup_trips", "dropoff_trips", F.col("__zid").isNotNull().alias("in_lookup")
         )
-        .orderBy("location_id")
     )

@@ -14,6 +14,10 @@ Shorthand used below:
 Medians are exact (the middle value, or the mean of the two middle values)
 and computed by ``grouped_percentiles``, which keeps even the largest group
 distributed.  The ``approx_*`` variants trade exactness for a bounded sketch.
+
+Reports that define an order (by date, hour or rank, as documented) sort
+their result; the others leave row order open, so no global sort is paid
+for output whose order means nothing.
 """
 
 from __future__ import annotations
@@ -100,7 +104,6 @@ def revenue_by_vendor_month(fact: DataFrame) -> DataFrame:
     return (
         fact.groupBy(month_start("pickup_date").alias("month"), "taxi_type", "vendor_id")
         .agg(_count("trips_count"), F.sum("total_amount").alias("total_revenue"))
-        .orderBy("month", "taxi_type", "vendor_id")
     )
 
 
@@ -111,9 +114,7 @@ def revenue_by_ratecode(fact: DataFrame, *, hot_group_rows: int | None = DEFAULT
         [_count("trips_count"), F.sum("total_amount").alias("total_revenue")],
         hot_group_rows=hot_group_rows,
     )
-    return out.select("taxi_type", "ratecode", "trips_count", "total_revenue", "median_fare").orderBy(
-        "taxi_type", "ratecode"
-    )
+    return out.select("taxi_type", "ratecode", "trips_count", "total_revenue", "median_fare")
 
 
 def fee_breakdown_by_month(fact: DataFrame) -> DataFrame:
@@ -128,7 +129,6 @@ def fee_breakdown_by_month(fact: DataFrame) -> DataFrame:
     return (
         fact.groupBy(month_start("pickup_date").alias("month"), "taxi_type")
         .agg(_count("trips_count"), *[F.sum(c).alias(c) for c in parts])
-        .orderBy("month", "taxi_type")
     )
 
 
@@ -148,7 +148,7 @@ def payment_mix_by_month(fact: DataFrame) -> DataFrame:
         "month", "taxi_type", "payment_type", "trips_count",
         (F.col("trips_count") / month_total).alias("trip_share"),
         "total_revenue",
-    ).orderBy("month", "taxi_type", "payment_type")
+    )
 
 
 def passenger_count_profile(fact: DataFrame) -> DataFrame:
@@ -156,7 +156,6 @@ def passenger_count_profile(fact: DataFrame) -> DataFrame:
     return (
         fact.groupBy("taxi_type", "passenger_count")
         .agg(_count("trips_count"), F.avg("total_amount").alias("avg_total_amount"))
-        .orderBy("taxi_type", "passenger_count")
     )
 
 
@@ -241,14 +240,14 @@ def rate_by_fleet(fact: DataFrame, *, hot_group_rows: int | None = DEFAULT_HOT_G
     """Median revenue per hour per fleet, over every timed trip of the fleet."""
     out = _median(_timed(fact), ["taxi_type"], revenue_per_hour(),
                   "median_revenue_per_hour", "trips_count", hot_group_rows)
-    return out.select("taxi_type", "median_revenue_per_hour", "trips_count").orderBy("taxi_type")
+    return out.select("taxi_type", "median_revenue_per_hour", "trips_count")
 
 
 def fare_per_mile_by_fleet(fact: DataFrame, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS) -> DataFrame:
     """Median fare per mile per fleet for trips of at least 0.1 miles."""
     out = _median(_min_distance(fact), ["taxi_type"], fare_per_mile(),
                   "median_revenue_per_mile", "trips_count", hot_group_rows)
-    return out.select("taxi_type", "median_revenue_per_mile", "trips_count").orderBy("taxi_type")
+    return out.select("taxi_type", "median_revenue_per_mile", "trips_count")
 
 
 def rate_by_day_type(fact: DataFrame, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS) -> DataFrame:
@@ -259,9 +258,7 @@ def rate_by_day_type(fact: DataFrame, *, hot_group_rows: int | None = DEFAULT_HO
     )
     out = _median(rows, ["taxi_type", "day_type"], revenue_per_hour(),
                   "median_revenue_per_hour", "trips_count", hot_group_rows)
-    return out.select("taxi_type", "day_type", "median_revenue_per_hour", "trips_count").orderBy(
-        "taxi_type", "day_type"
-    )
+    return out.select("taxi_type", "day_type", "median_revenue_per_hour", "trips_count")
 
 
 def rate_by_hour(fact: DataFrame, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS) -> DataFrame:
@@ -280,9 +277,7 @@ def zone_month_rate_trend(
     )
     out = _median(rows, ["pickup_zone", "month"], revenue_per_hour(),
                   "median_revenue_per_hour", "trips_count", hot_group_rows)
-    return out.select("pickup_zone", "month", "median_revenue_per_hour", "trips_count").orderBy(
-        "pickup_zone", "month"
-    )
+    return out.select("pickup_zone", "month", "median_revenue_per_hour", "trips_count")
 
 
 # --- price beside demand ---------------------------------------------------
@@ -344,7 +339,7 @@ def duration_percentiles(
         {"duration_minutes_p50_p90_p99": list(DURATION_PERCENTILES)},
         hot_group_rows=hot_group_rows,
     )
-    return out.select("pickup_borough", "duration_minutes_p50_p90_p99").orderBy("pickup_borough")
+    return out.select("pickup_borough", "duration_minutes_p50_p90_p99")
 
 
 def demand_profile(fact: DataFrame, zones: DataFrame) -> DataFrame:
@@ -385,7 +380,7 @@ def fleet_share_by_borough_month(fact: DataFrame, zones: DataFrame) -> DataFrame
     return out.withColumn(
         "green_share",
         F.col("green_trips").cast("double") / (F.col("yellow_trips") + F.col("green_trips")),
-    ).orderBy("month", "pickup_borough")
+    )
 
 
 def busiest_zones(fact: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
@@ -413,7 +408,6 @@ def od_flows(fact: DataFrame, zones: DataFrame) -> DataFrame:
             F.sum("total_amount").alias("total_revenue"),
             F.avg("trip_distance").alias("avg_distance_miles"),
         )
-        .orderBy("pickup_borough", "dropoff_borough")
     )
 
 
@@ -463,7 +457,6 @@ def approx_rate_by_fleet(fact: DataFrame, accuracy: int = DEFAULT_APPROX_ACCURAC
             F.percentile_approx(per_mile, 0.5, accuracy).cast("double").alias("median_revenue_per_mile"),
             F.count_if(mile).alias("mile_trips"),
         )
-        .orderBy("taxi_type")
     )
 
 
@@ -481,7 +474,7 @@ def approx_duration_percentiles(
     return out.select(
         "pickup_borough", "trips_count",
         F.col("__p")[0].alias("p50"), F.col("__p")[1].alias("p90"), F.col("__p")[2].alias("p99"),
-    ).orderBy("pickup_borough")
+    )
 
 
 def approx_rate_heatmap(fact: DataFrame, accuracy: int = DEFAULT_APPROX_ACCURACY) -> DataFrame:
@@ -491,9 +484,7 @@ def approx_rate_heatmap(fact: DataFrame, accuracy: int = DEFAULT_APPROX_ACCURACY
         rows, ["day_of_week", "pickup_hour"], revenue_per_hour(),
         {"median_hourly_rate": 0.5}, [_count("total_trips")], accuracy,
     )
-    return out.select("day_of_week", "pickup_hour", "median_hourly_rate", "total_trips").orderBy(
-        "day_of_week", "pickup_hour"
-    )
+    return out.select("day_of_week", "pickup_hour", "median_hourly_rate", "total_trips")
 
 
 # --- further views of tipping, airport trips and refunds ---------------------
@@ -514,9 +505,7 @@ def tip_share_by_zone(
         "median_tip_ratio", "trips_count", hot_group_rows,
         [F.sum("tip_amount").alias("total_tips"), F.sum("fare_amount").alias("total_fare")],
     )
-    return out.select(
-        "pickup_zone", "trips_count", "median_tip_ratio", "total_tips", "total_fare"
-    ).orderBy(F.desc("median_tip_ratio"), "pickup_zone")
+    return out.select("pickup_zone", "trips_count", "median_tip_ratio", "total_tips", "total_fare")
 
 
 def airport_trip_profile(fact: DataFrame) -> DataFrame:
@@ -530,7 +519,6 @@ def airport_trip_profile(fact: DataFrame) -> DataFrame:
             F.sum("total_amount").alias("total_revenue"),
             F.avg("trip_distance").alias("avg_distance_miles"),
         )
-        .orderBy("month", "taxi_type")
     )
 
 
@@ -540,5 +528,4 @@ def refund_lines_by_month(fact: DataFrame) -> DataFrame:
     return (
         rows.groupBy(month_start("pickup_date").alias("month"), "taxi_type", "payment_type")
         .agg(_count("refund_lines"), F.sum("total_amount").alias("refunded_amount"))
-        .orderBy("month", "taxi_type", "payment_type")
     )

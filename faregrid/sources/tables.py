@@ -44,23 +44,6 @@ FACT_SCHEMA = T.StructType(
 )
 
 
-def checkpoint_base(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session, made the context's checkpoint folder.
-
-    ``DataFrame.checkpoint()`` writes under the SparkContext's folder; a folder
-    set only in the session's ``spark.checkpoint.dir`` is adopted for it.
-    """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir()
-    if base:
-        return base
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared work folder")
-    sc.setCheckpointDir(base)
-    return sc.getCheckpointDir()
-
-
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for ``name`` under the cluster's shared checkpoint folder.
 
