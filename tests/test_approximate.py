@@ -110,3 +110,23 @@ def test_quality_checks_match_direct_counts(spark, source):
         .replace("FROM fact GROUP BY 1", "FROM fact")
     ).fetchall()
     assert compare_rows([r[1:] for r in rows], [w[1:] for w in want]) is None
+
+
+def test_approx_keyword_on_exact_reports(spark, source):
+    fact = jobs.fact(spark, source)
+    exact = {r.taxi_type: r for r in reports.rate_by_fleet(fact).collect()}
+    approx = {r.taxi_type: r for r in reports.rate_by_fleet(fact, approx=True).collect()}
+    rates = sorted_values(fact.where(is_timed()), ["taxi_type"], revenue_per_hour())
+    for fleet, r in approx.items():
+        assert r.trips_count == exact[fleet].trips_count
+        assert within_rank(rates[(fleet,)], r.median_revenue_per_hour, 0.5)
+
+
+def test_command_line_lists_and_runs(spark, source, tmp_path, capsys):
+    from faregrid.__main__ import available_jobs, main
+
+    names = available_jobs()
+    assert {"top_hour_zone_rate", "stream_load", "catch_up"} <= set(names)
+    assert "fact" not in names
+    main(["revenue_by_month", source, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == reports.revenue_by_month(jobs.fact(spark, source)).count()
