@@ -7,4 +7,3 @@ UNION ALL
 SELECT 'green', CAST(sum(copies) AS BIGINT), count(*), CAST(sum(copies) - count(*) AS BIGINT),
        count(*) FILTER (WHERE copies > 1)
 FROM gc
-ORDER BY 1

@@ -3,4 +3,4 @@ SELECT coalesce(z.borough, '') AS pickup_borough,
                      [0.5, 0.9, 0.99]) AS duration_minutes_p50_p90_p99
 FROM fact f LEFT JOIN zones z ON z.location_id = f.pickup_location_id
 WHERE f.dropoff_datetime > f.pickup_datetime
-GROUP BY 1 ORDER BY 1
+GROUP BY 1

@@ -3,4 +3,4 @@ SELECT coalesce(pz.borough, '') AS pickup_borough, coalesce(dz.borough, '') AS d
 FROM fact f
 LEFT JOIN zones pz ON pz.location_id = f.pickup_location_id
 LEFT JOIN zones dz ON dz.location_id = f.dropoff_location_id
-GROUP BY 1, 2 ORDER BY 1, 2
+GROUP BY 1, 2

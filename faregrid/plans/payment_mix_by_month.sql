@@ -6,4 +6,4 @@
 SELECT month, taxi_type, payment_type, trips_count,
        CAST(trips_count AS DOUBLE) / sum(trips_count) OVER (PARTITION BY month, taxi_type) AS trip_share,
        total_revenue
-FROM agg ORDER BY 1, 2, 3
+FROM agg

@@ -18,4 +18,4 @@ SELECT taxi_type, check_name, total_rows, failed_rows,
        CASE WHEN total_rows = 0 THEN 0.0 ELSE CAST(failed_rows AS DOUBLE) / total_rows END AS fail_ratio,
        CASE WHEN failed_rows = 0 THEN 'OK'
             WHEN CAST(failed_rows AS DOUBLE) / total_rows > 0.01 THEN 'FAIL' ELSE 'WARNING' END AS status
-FROM long ORDER BY 1, 2
+FROM long

@@ -3,4 +3,4 @@ SELECT coalesce(z.zone, '') AS pickup_zone, count(*) AS trips_count,
        sum(f.tip_amount) AS total_tips, sum(f.fare_amount) AS total_fare
 FROM fact f LEFT JOIN zones z ON z.location_id = f.pickup_location_id
 WHERE f.payment_type = 'Credit card' AND f.fare_amount >= 2.5
-GROUP BY 1 ORDER BY median_tip_ratio DESC, pickup_zone
+GROUP BY 1

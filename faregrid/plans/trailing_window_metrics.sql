@@ -5,4 +5,4 @@ SELECT a.taxi_type, a.pickup_date, CAST(sum(b.n) AS BIGINT) AS trips_count, sum(
        sum(b.rev) / sum(b.n) AS avg_trip_amount
 FROM daily a JOIN daily b
   ON b.taxi_type = a.taxi_type AND b.pickup_date BETWEEN a.pickup_date - INTERVAL 6 DAY AND a.pickup_date
-GROUP BY 1, 2 ORDER BY 1, 2
+GROUP BY 1, 2

@@ -8,4 +8,3 @@ SELECT i.location_id, CAST(i.pickup_trips AS BIGINT) AS pickup_trips, CAST(i.dro
        z.location_id IS NOT NULL AS in_lookup
 FROM per_id i LEFT JOIN zones z ON z.location_id = i.location_id
 WHERE z.location_id IS NULL OR z.zone = '' OR z.borough = ''
-ORDER BY 1
