@@ -72,3 +72,19 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     assert df.columns == [d[0] for d in res.description]
     diff = compare_rows(got, want)
     assert diff is None, diff
+
+
+ORDERED = [
+    "revenue_by_day_zone", "revenue_by_week", "revenue_by_month", "tip_ratio_by_payment",
+    "top_hour_zone_rate", "top_zone_fare_per_mile", "top_zones_by_rate", "busiest_zones",
+    "top_routes", "rate_heatmap", "rate_by_hour", "price_demand_by_hour",
+]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_ordered_reports_keep_their_order(spark, data_dir, name):
+    source = f"{data_dir}/sf0.01"
+    got = [tuple(r) for r in JOBS[name](spark, source).collect()]
+    want = duckdb_tables(source).execute(reference_sql(name)).fetchall()
+    diff = compare_rows(got, want, ordered=True)
+    assert diff is None, diff
