@@ -289,3 +289,7 @@ def airport_trip_profile(spark, source_dir):
 
 def refund_lines_by_month(spark, source_dir):
     return reports.refund_lines_by_month(fact(spark, source_dir))
+
+
+def zone_hour_supply_gap(spark, source_dir):
+    return reports.zone_hour_supply_gap(*_fz(spark, source_dir))

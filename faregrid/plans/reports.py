@@ -36,7 +36,7 @@ from faregrid.functions.measures import (
     trip_seconds,
 )
 from faregrid.functions.time import day_of_week, month_start, week_start_sunday
-from faregrid.operators.lookup import with_both_zones, with_pickup_zone
+from faregrid.operators.lookup import with_both_zones, with_pickup_zone, with_zone_attrs
 from faregrid.operators.quantiles import (
     DEFAULT_APPROX_ACCURACY,
     DEFAULT_HOT_GROUP_ROWS,
@@ -542,3 +542,38 @@ def refund_lines_by_month(fact: DataFrame) -> DataFrame:
         rows.groupBy(month_start("pickup_date").alias("month"), "taxi_type", "payment_type")
         .agg(_count("refund_lines"), F.sum("total_amount").alias("refunded_amount"))
     )
+
+
+def zone_hour_supply_gap(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups against dropoffs per zone id and clock hour, with the zone name.
+
+    A trip counts as a pickup in its pickup zone and pickup hour and as a
+    dropoff in its dropoff zone and dropoff hour; ``net_arrivals`` =
+    dropoffs - pickups shows where cabs accumulate (positive) or are drawn
+    away (negative).  Each trip is split into its two ends and reduced per
+    zone and hour before the (small) lookup.
+    """
+    ends = fact.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("pickup_location_id").alias("location_id"),
+                    F.hour("pickup_datetime").alias("hour"),
+                    F.lit(1).alias("p"), F.lit(0).alias("d"),
+                ),
+                F.struct(
+                    F.col("dropoff_location_id").alias("location_id"),
+                    F.hour("dropoff_datetime").alias("hour"),
+                    F.lit(0).alias("p"), F.lit(1).alias("d"),
+                ),
+            )
+        ).alias("e")
+    ).select("e.*")
+    per_zone = ends.groupBy("location_id", "hour").agg(
+        F.sum("p").cast("bigint").alias("pickups"), F.sum("d").cast("bigint").alias("dropoffs")
+    )
+    named = with_zone_attrs(per_zone, zones, "location_id", {"zone": "zone"})
+    return named.select(
+        "location_id", "zone", "hour", "pickups", "dropoffs",
+        (F.col("dropoffs") - F.col("pickups")).alias("net_arrivals"),
+    )

@@ -58,6 +58,7 @@ JOBS = {
     "tip_share_by_zone": jobs.tip_share_by_zone,
     "airport_trip_profile": jobs.airport_trip_profile,
     "refund_lines_by_month": jobs.refund_lines_by_month,
+    "zone_hour_supply_gap": jobs.zone_hour_supply_gap,
 }
 
 
