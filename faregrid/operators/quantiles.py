@@ -123,17 +123,23 @@ def grouped_percentiles(
         return data.groupBy(*keys).agg(*aggs, *pct_cols) if (aggs or pct_cols) else data
     # One aggregation pass sizes every group and computes the other aggregates;
     # its result (one row per group) is written once and reused.
-    stats = _durable(data.groupBy(*keys).agg(F.count(_V).alias(_N), *aggs), "group_sizes")
+    stats = _durable(
+        data.groupBy(*keys).agg(
+            F.count(_V).alias(_N), F.min(_V).alias(_LO), F.max(_V).alias(_HI), *aggs
+        ),
+        "group_sizes",
+    )
     if stats.where(F.col(_N) > F.lit(hot_group_rows)).isEmpty():
         return data.groupBy(*keys).agg(*aggs, *pct_cols)
-    agg_names = [c for c in stats.columns if c not in keys and c != _N]
-    hot = stats.where(F.col(_N) > F.lit(hot_group_rows)).select(*keys)
+    agg_names = [c for c in stats.columns if c not in keys and c not in (_N, _LO, _HI)]
+    hot_bounds = stats.where(F.col(_N) > F.lit(hot_group_rows)).select(*keys, _LO, _HI)
+    hot = hot_bounds.select(*keys)
 
     # At most (rows / hot_group_rows) groups are hot; broadcast them only if that is small.
     small = fits_broadcast(hot)
     hot_side = F.broadcast(hot) if small else hot
     pcts = _hot_group_percentiles(
-        _key_join(data, hot_side, keys, "left_semi"), hot, keys, percentages,
+        _key_join(data, hot_side, keys, "left_semi"), hot_bounds, keys, percentages,
         finish_rows, buckets, max_passes, small,
     )
     if not stats.where(F.col(_N) <= F.lit(hot_group_rows)).isEmpty():
@@ -144,21 +150,21 @@ def grouped_percentiles(
 
 
 def _bucket_expr(buckets: int) -> Column:
-    """Bucket of the value within its probe's range; monotone in the value.
-
-    The first pass (unbounded range) buckets on ``asinh``, which spreads values
-    of any magnitude; later passes bucket linearly between the probe's bounds.
-    The smallest and largest values always fall in the first and last bucket,
-    so every pass separates at least two distinct values.
+    """Bucket of the value within its probe's range [lo, hi]; monotone in the value.
+
+    Buckets are even steps of ``asinh`` between the bounds, which spreads
+    values of any magnitude and sign (it is close to linear for small values
+    and to a logarithm for large ones); where the bounds are too close for
+    ``asinh`` to tell apart, even steps of the value itself are used.  The
+    largest value always falls in the last bucket and the smallest in the
+    first, so every pass separates at least two distinct values.
     """
     v, lo, hi = F.col(_V), F.col(_LO), F.col(_HI)
-    first = F.floor((F.asinh(v) + F.lit(711.0)) / F.lit(1422.0) * F.lit(buckets))
-    width = hi / F.lit(2.0) - lo / F.lit(2.0)
-    linear = F.floor(F.try_divide(v / F.lit(2.0) - lo / F.lit(2.0), width) * F.lit(buckets))
-    unbounded = (F.abs(lo) == F.lit(float("inf"))) | (F.abs(hi) == F.lit(float("inf")))
-    raw = F.when(unbounded, first).otherwise(linear)
-    clamped = F.least(F.greatest(F.coalesce(raw, F.lit(0)), F.lit(0)), F.lit(buckets - 1))
-    return clamped.cast("int")
+    scaled = F.try_divide(F.asinh(v) - F.asinh(lo), F.asinh(hi) - F.asinh(lo))
+    linear = F.try_divide(v / F.lit(2.0) - lo / F.lit(2.0), hi / F.lit(2.0) - lo / F.lit(2.0))
+    frac = F.nanvl(F.coalesce(scaled, linear, F.lit(0.0)), F.lit(0.0))
+    inner = F.least(F.greatest(F.floor(frac * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1))
+    return F.when(v >= hi, F.lit(buckets - 1)).when(v <= lo, F.lit(0)).otherwise(inner).cast("int")
 
 
 def _candidates(values: DataFrame, probes: DataFrame) -> DataFrame:
@@ -185,14 +191,15 @@ def _hot_group_percentiles(
     max_passes: int,
     small_groups: bool,
 ) -> DataFrame:
+    # ``hot`` holds the hot groups' keys and their smallest and largest values.
     groups = _durable(hot.withColumn(_GID, F.monotonically_increasing_id()), "groups")
-    groups_side = F.broadcast(groups) if small_groups else groups
+    groups_side = F.broadcast(groups.select(*keys, _GID)) if small_groups else groups.select(*keys, _GID)
     values = _durable(
         _key_join(rows.select(*keys, _V).where(F.col(_V).isNotNull()), groups_side, keys, "inner")
         .select(_GID, _V),
         "values",
     )
-    counts = values.groupBy(_GID).agg(F.count("*").alias(_N))
+    counts = values.groupBy(_GID).agg(F.count("*").alias(_N)).join(groups.select(_GID, _LO, _HI), _GID)
 
     all_ps = sorted({float(x) for p in percentages.values() for x in ([p] if isinstance(p, (int, float)) else p)})
     positions = [(F.col(_N) - F.lit(1)) * F.lit(p) for p in all_ps]
@@ -200,12 +207,12 @@ def _hot_group_percentiles(
         F.ceil(pos).cast("long") for pos in positions
     ]
     targets = counts.select(
-        _GID, F.explode(F.array_distinct(F.array(*rank_cols))).alias(_RANK)
+        _GID, _LO, _HI, F.explode(F.array_distinct(F.array(*rank_cols))).alias(_RANK)
     ).select(
         _GID,
         _RANK,
-        F.lit(float("-inf")).alias(_LO),
-        F.lit(float("inf")).alias(_HI),
+        F.col(_LO),
+        F.col(_HI),
         F.lit(0).cast("long").alias(_BELOW),
         F.lit("open").alias(_STATE),
         F.lit(None).cast("double").alias(_ANS),
