@@ -101,3 +101,17 @@ def test_stream_aggregates_and_quality_match_batch(spark, scratch, source):
     snap = aggregates.latest_snapshot(spark, f"{scratch}/log").drop("checked_at")
     want = quality.quality_checks(fact).drop("checked_at")
     assert compare_rows(rows(snap), rows(want)) is None
+
+
+def test_retried_batch_is_harmless(spark, scratch, source):
+    raw = raw_trips(spark, source)
+    first = raw.where("pickup_datetime < TIMESTAMP_NTZ '2024-04-01 00:00:00'")
+    second = raw.where("pickup_datetime >= TIMESTAMP_NTZ '2024-04-01 00:00:00'")
+    staging, fact_path = f"{scratch}/staging", f"{scratch}/fact"
+    load.rebuild_touched_days(first, 0, staging, fact_path)
+    load.rebuild_touched_days(second, 1, staging, fact_path)
+    once = rows(read_fact(spark, fact_path))
+    # the second batch failed after staging and runs again with the same id and rows
+    load.rebuild_touched_days(second, 1, staging, fact_path)
+    assert compare_rows(rows(read_fact(spark, fact_path)), once) is None
+    assert compare_rows(once, rows(fact_rows(raw))) is None
