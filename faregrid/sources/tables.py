@@ -75,16 +75,27 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, FACT_SCHEMA)
 
 
-def write_fact_days(fact_rows: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
+def write_fact_days(
+    fact_rows: DataFrame,
+    path: str,
+    max_records_per_file: int = 5_000_000,
+    cluster_days: bool = False,
+) -> None:
     """Replace, in the fact table at ``path``, every day present in ``fact_rows``.
 
     Days absent from ``fact_rows`` are untouched; empty input changes nothing.
-    No shuffle is added: each task writes the days it holds, and the writer
-    sorts by the partition column within the task.
+    By default no shuffle is added: each task writes the days it holds, which
+    suits trip files that arrive ordered by time (a task holds a few days).
+    For input in no particular order, ``cluster_days=True`` first
+    range-partitions by (pickup_date, pickup_datetime): sampled boundaries
+    give each task a contiguous stretch of time, so a day is written by few
+    tasks, and a busy day is still split across several.
     """
+    rows = fact_rows.select(*FACT_SCHEMA.fieldNames())
+    if cluster_days:
+        rows = rows.repartitionByRange(FACT_PARTITION, "pickup_datetime")
     (
-        fact_rows.select(*FACT_SCHEMA.fieldNames())
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(FACT_PARTITION)

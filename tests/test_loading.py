@@ -167,3 +167,10 @@ def test_jdbc_day_predicates():
         "pickup_datetime >= '2024-01-31 00:00:00' AND pickup_datetime < '2024-02-01 00:00:00'",
         "pickup_datetime >= '2024-02-01 00:00:00' AND pickup_datetime < '2024-02-02 00:00:00'",
     ]
+
+
+def test_clustered_day_write_gives_same_table(spark, scratch, small_raw):
+    plain, clustered = f"{scratch}/plain", f"{scratch}/clustered"
+    write_fact_days(fact_rows(small_raw), plain)
+    write_fact_days(fact_rows(small_raw), clustered, cluster_days=True)
+    assert compare_rows(rows(read_fact(spark, clustered)), rows(read_fact(spark, plain))) is None
