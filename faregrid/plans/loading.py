@@ -72,6 +72,8 @@ def ingest_fleet_files(
                 F.lit(fleet).alias("fleet"), "rows_appended"
             )
         )
+    if not counts:
+        return spark.createDataFrame([], "fleet string, rows_appended bigint")
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -174,3 +174,7 @@ def test_clustered_day_write_gives_same_table(spark, scratch, small_raw):
     write_fact_days(fact_rows(small_raw), plain)
     write_fact_days(fact_rows(small_raw), clustered, cluster_days=True)
     assert compare_rows(rows(read_fact(spark, clustered)), rows(read_fact(spark, plain))) is None
+
+
+def test_ingest_with_nothing_to_load(spark, scratch):
+    assert loading.ingest_fleet_files(spark, [], scratch, {}).count() == 0

@@ -115,3 +115,12 @@ def test_retried_batch_is_harmless(spark, scratch, source):
     load.rebuild_touched_days(second, 1, staging, fact_path)
     assert compare_rows(rows(read_fact(spark, fact_path)), once) is None
     assert compare_rows(once, rows(fact_rows(raw))) is None
+
+
+def test_empty_landing_leaves_an_empty_fact_table(spark, scratch):
+    import os
+
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    load.stream_load(spark, landing, f"{scratch}/fact", f"{scratch}/st", f"{scratch}/ck").awaitTermination()
+    assert read_fact(spark, f"{scratch}/fact").count() == 0
