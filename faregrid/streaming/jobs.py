@@ -19,6 +19,7 @@ from faregrid.streaming import aggregates, ingest, load
 
 
 def stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every landed trip file into a fresh fact table by streaming; the table read back."""
     root = work_dir(spark, "stream_load")
     fact_path = f"{root}/fact_trips"
     q = load.stream_load(spark, source_dir, fact_path, f"{root}/staging", f"{root}/checkpoint")
@@ -27,6 +28,7 @@ def stream_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_ingest_fleet_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage every landed file once per fleet by streaming; records staged per fleet."""
     root = work_dir(spark, "stream_ingest")
     queries = ingest.stream_ingest_fleet_files(spark, source_dir, f"{root}/staging", f"{root}/checkpoint")
     for q in queries.values():
@@ -40,6 +42,7 @@ def stream_ingest_fleet_files(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def stream_revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running trips and revenue per pickup day and fleet over all landed records."""
     root = work_dir(spark, "stream_revenue_by_day")
     q = aggregates.stream_revenue_by_day(spark, source_dir, f"{root}/result", f"{root}/checkpoint")
     q.awaitTermination()
@@ -47,6 +50,7 @@ def stream_revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_hourly_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running pickups per clock hour and pickup borough over all landed records."""
     root = work_dir(spark, "stream_hourly_pickups")
     zones = zone_dimension(spark, source_dir)
     q = aggregates.stream_hourly_pickups(spark, source_dir, zones, f"{root}/result", f"{root}/checkpoint")
@@ -55,6 +59,7 @@ def stream_hourly_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Graded rule counts over all landed records: the last batch's snapshot."""
     root = work_dir(spark, "stream_quality")
     q = aggregates.stream_quality(spark, source_dir, f"{root}/log", f"{root}/checkpoint")
     q.awaitTermination()
