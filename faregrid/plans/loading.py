@@ -21,6 +21,7 @@ from faregrid.operators.conform import (
     conform_trips,
     day_range,
     fact_rows,
+    unify_fleets,
 )
 from faregrid.operators.dedupe import drop_repeats
 from faregrid.plans.metrics import latest_loaded_date
@@ -80,6 +81,21 @@ def ingest_fleet_files(
     return out
 
 
+def raw_from_staging(
+    spark: SparkSession, staging_root: str, table_fleets: Mapping[str, str]
+) -> DataFrame:
+    """The unified raw trips (see ``unify_fleets``) of staging tables written by ``ingest_fleet_files``.
+
+    ``table_fleets`` maps each staging table under ``staging_root`` to its fleet;
+    each is read with that fleet's declared schema.
+    """
+    frames = {
+        fleet: read_fleet(spark, f"{staging_root.rstrip('/')}/{table}", fleet)
+        for table, fleet in table_fleets.items()
+    }
+    return unify_fleets(frames)
+
+
 # --- zone dimension --------------------------------------------------------
 
 

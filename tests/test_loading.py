@@ -178,3 +178,14 @@ def test_clustered_day_write_gives_same_table(spark, scratch, small_raw):
 
 def test_ingest_with_nothing_to_load(spark, scratch):
     assert loading.ingest_fleet_files(spark, [], scratch, {}).count() == 0
+
+
+def test_staging_feeds_the_fact_load(spark, scratch, data_dir):
+    source = f"{data_dir}/odd"
+    tables = {"yellow_tripdata": "yellow", "green_tripdata": "green"}
+    manifest = [(table_path(source, "yellow_trips"), "yellow_tripdata"), (table_path(source, "green_trips"), "green_tripdata")]
+    loading.ingest_fleet_files(spark, manifest, f"{scratch}/staging", tables)
+    raw = loading.raw_from_staging(spark, f"{scratch}/staging", tables)
+    loading.catch_up(spark, raw, f"{scratch}/fact")
+    want = fact_rows(raw_trips(spark, source))
+    assert compare_rows(rows(read_fact(spark, f"{scratch}/fact")), rows(want)) is None
