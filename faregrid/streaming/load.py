@@ -8,8 +8,8 @@ Each batch is therefore:
    (pickup_date, batch_id), replacing only that batch's partitions, so a
    retried batch is written once;
 2. rebuilt: every day the batch touched is rewritten in the fact table from
-   all staged rows of that day (a partition-pruned read), with a dynamic
-   partition overwrite.
+   all staged rows of that day (read from that day's staging folders only),
+   with a dynamic partition overwrite.
 
 The stream's checkpoint records which files each batch read, so a restart
 re-runs an unfinished batch with the same files and batch id, which both
@@ -38,22 +38,32 @@ STAGED_SCHEMA = T.StructType(
 def rebuild_touched_days(
     batch: DataFrame, batch_id: int, staging_path: str, fact_path: str, floor: dt.date = FACT_FLOOR
 ) -> list[dt.date]:
-    """Stage one micro-batch of raw records and rebuild the fact days it touched."""
+    """Stage one micro-batch of raw records and rebuild the fact days it touched.
+
+    The batch is kept while it is used twice (its days, its rows), and only the
+    touched days' staging folders are read back, so a batch costs work in
+    proportion to its own size and days, not to the stream's history.
+    """
     spark = batch.sparkSession
-    staged = fact_rows(batch, floor).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("pickup_date", "batch_id")
-        .parquet(staging_path)
-    )
-    all_staged = spark.read.schema(STAGED_SCHEMA).parquet(staging_path)
-    days = [
-        r[0]
-        for r in all_staged.where(F.col("batch_id") == batch_id).select("pickup_date").distinct().collect()
-    ]
+    staged = fact_rows(batch, floor).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+    try:
+        days = sorted(r[0] for r in staged.select("pickup_date").distinct().collect())
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("pickup_date", "batch_id")
+            .parquet(staging_path)
+        )
+    finally:
+        staged.unpersist()
     if days:
-        write_fact_days(all_staged.where(F.col("pickup_date").isin(days)).drop("batch_id"), fact_path)
+        base = staging_path.rstrip("/")
+        touched = (
+            spark.read.schema(STAGED_SCHEMA)
+            .option("basePath", base)
+            .parquet(*[f"{base}/pickup_date={d.isoformat()}" for d in days])
+        )
+        write_fact_days(touched.drop("batch_id"), fact_path)
     return days
 
 
