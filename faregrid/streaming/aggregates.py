@@ -3,10 +3,14 @@
 No watermark is used: late records must still update the day or hour they
 belong to, however late they arrive.  The state is one row per key (a day and
 fleet, or an hour and borough), so it grows with the calendar, not with the
-number of trips.  Each batch writes the complete, small result as its own
-partition (``batch_id``), replacing only that partition: a retried batch is
-written once, and a crash mid-write never leaves readers without the previous
-complete snapshot.  ``latest_snapshot`` reads the newest one.
+number of trips.
+
+The keyed aggregates run in update mode: each batch writes only the keys it
+changed, with their new totals, as its own partition (``batch_id``),
+replacing only that partition, so a retried batch is written once and a batch
+writes in proportion to what it touched.  ``latest_rows`` reads each key's
+newest row.  The quality stream logs a full graded snapshot per batch, read
+with ``latest_snapshot``.
 """
 
 from __future__ import annotations
@@ -63,7 +67,7 @@ def stream_revenue_by_day(
 ) -> StreamingQuery:
     """Keep per-day, per-fleet trips and revenue in ``result_path`` current."""
     agg = revenue_by_day_stream(raw_stream(spark, landing_dir), floor)
-    return _start(agg, _write_snapshot(result_path), checkpoint, "complete", available_now)
+    return _start(agg, _write_snapshot(result_path), checkpoint, "update", available_now)
 
 
 def hourly_pickups_stream(raw: DataFrame, zones: DataFrame, floor: dt.date = FACT_FLOOR) -> DataFrame:
@@ -85,7 +89,7 @@ def stream_hourly_pickups(
 ) -> StreamingQuery:
     """Keep pickups per hour and borough in ``result_path`` current."""
     agg = hourly_pickups_stream(raw_stream(spark, landing_dir), zones, floor)
-    return _start(agg, _write_snapshot(result_path), checkpoint, "complete", available_now)
+    return _start(agg, _write_snapshot(result_path), checkpoint, "update", available_now)
 
 
 def stream_quality(
@@ -108,6 +112,21 @@ def stream_quality(
     return _start(counts, log_snapshot, checkpoint, "complete", available_now)
 
 
+def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Each key's row from the newest batch that changed it: the current result."""
+    updates = spark.read.parquet(path)
+    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
+    latest = updates.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("__latest")
+    )
+    return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values])
+
+
+# Keys of the running aggregates' results.
+REVENUE_BY_DAY_KEYS = ["trip_date", "taxi_type"]
+HOURLY_PICKUP_KEYS = ["hour_start", "pickup_borough"]
+
+
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The snapshot written by the last completed batch."""
     snapshots = spark.read.parquet(path)

@@ -46,7 +46,9 @@ def stream_revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_revenue_by_day")
     q = aggregates.stream_revenue_by_day(spark, source_dir, f"{root}/result", f"{root}/checkpoint")
     q.awaitTermination()
-    return aggregates.latest_snapshot(spark, f"{root}/result").orderBy("trip_date", "taxi_type")
+    return aggregates.latest_rows(spark, f"{root}/result", aggregates.REVENUE_BY_DAY_KEYS).orderBy(
+        "trip_date", "taxi_type"
+    )
 
 
 def stream_hourly_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,7 +57,9 @@ def stream_hourly_pickups(spark: SparkSession, source_dir: str) -> DataFrame:
     zones = zone_dimension(spark, source_dir)
     q = aggregates.stream_hourly_pickups(spark, source_dir, zones, f"{root}/result", f"{root}/checkpoint")
     q.awaitTermination()
-    return aggregates.latest_snapshot(spark, f"{root}/result").orderBy("hour_start", "pickup_borough")
+    return aggregates.latest_rows(spark, f"{root}/result", aggregates.HOURLY_PICKUP_KEYS).orderBy(
+        "hour_start", "pickup_borough"
+    )
 
 
 def stream_quality(spark: SparkSession, source_dir: str) -> DataFrame:

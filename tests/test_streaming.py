@@ -92,7 +92,7 @@ def test_stream_aggregates_and_quality_match_batch(spark, scratch, source):
         q().awaitTermination()
     fact = fact_rows(raw_trips(spark, source))
     batch = reports.revenue_by_month(fact)  # totals must agree with the daily stream
-    streamed = aggregates.latest_snapshot(spark, f"{scratch}/rev")
+    streamed = aggregates.latest_rows(spark, f"{scratch}/rev", aggregates.REVENUE_BY_DAY_KEYS)
     assert streamed.agg({"trips_count": "sum"}).first()[0] == batch.agg({"trips_count": "sum"}).first()[0]
     by_day = fact.groupBy("pickup_date", "taxi_type").count()
     assert compare_rows(
