@@ -130,3 +130,29 @@ def test_command_line_lists_and_runs(spark, source, tmp_path, capsys):
     assert "fact" not in names
     main(["revenue_by_month", source, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == reports.revenue_by_month(jobs.fact(spark, source)).count()
+
+
+MEDIAN_REPORTS = [
+    ("top_hour_zone_rate", True), ("top_zone_fare_per_mile", True), ("tip_ratio_by_payment", False),
+    ("top_zones_by_rate", True), ("rate_heatmap", False), ("rate_by_fleet", False),
+    ("fare_per_mile_by_fleet", False), ("rate_by_day_type", False), ("rate_by_hour", False),
+    ("zone_month_rate_trend", True), ("price_demand_by_hour", False), ("price_demand_by_borough_hour", True),
+    ("speed_by_hour_borough", True), ("duration_percentiles", True), ("revenue_by_ratecode", False),
+    ("tip_share_by_zone", True),
+]
+
+
+@pytest.mark.parametrize("name,needs_zones", MEDIAN_REPORTS)
+def test_every_median_report_has_an_approximate_mode(spark, data_dir, name, needs_zones):
+    source = f"{data_dir}/sf0.001"
+    fact = jobs.fact(spark, source)
+    args = (fact, jobs.zone_dimension(spark, source)) if needs_zones else (fact,)
+    exact = getattr(reports, name)(*args)
+    approx = getattr(reports, name)(*args, approx=True)
+    assert approx.columns == exact.columns and approx.dtypes == exact.dtypes
+    counts = [c for c in exact.columns if c.endswith(("count", "trips"))]
+    if counts and not name.startswith("top_"):
+        keys = [c for c in exact.columns if c not in counts and not c.startswith(("median", "total", "duration"))]
+        assert sorted(tuple(r) for r in exact.select(*keys, *counts).collect()) == sorted(
+            tuple(r) for r in approx.select(*keys, *counts).collect()
+        )
