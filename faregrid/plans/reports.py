@@ -76,12 +76,19 @@ def _min_distance(fact: DataFrame, miles: float = 0.1) -> DataFrame:
 def revenue_by_day_zone(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue per pickup day, fleet and pickup zone name; no filter.
 
-    Ordered by day, then revenue descending.
+    Trips are first reduced per day, fleet and zone id, so the name lookup
+    runs over those few rows instead of every trip; ids sharing a name are
+    then merged.  Ordered by day, then revenue descending.
     """
-    rows = with_pickup_zone(fact, zones, ["zone"])
-    out = rows.groupBy(
-        F.col("pickup_date").alias("trip_date"), "taxi_type", "pickup_zone"
-    ).agg(_count("trips_count"), *_money())
+    per_id = fact.groupBy("pickup_date", "taxi_type", "pickup_location_id").agg(
+        _count("n"), F.sum("total_amount").alias("r"), F.sum("fare_amount").alias("f"),
+        F.sum("tip_amount").alias("t"),
+    )
+    named = with_pickup_zone(per_id, zones, ["zone"])
+    out = named.groupBy(F.col("pickup_date").alias("trip_date"), "taxi_type", "pickup_zone").agg(
+        F.sum("n").cast("bigint").alias("trips_count"),
+        F.sum("r").alias("total_revenue"), F.sum("f").alias("total_fare"), F.sum("t").alias("total_tips"),
+    )
     return out.orderBy("trip_date", F.desc("total_revenue"), "taxi_type", "pickup_zone")
 
 
@@ -358,17 +365,23 @@ def demand_profile(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, mean distance and mean minutes per pickup borough and hour.
 
     Keeps trips with dropoff after pickup and distance <= 100; no amount limit.
+    Sums and counts are reduced per zone id and hour before the borough lookup.
     """
     rows = fact.where(
         (F.col("dropoff_datetime") > F.col("pickup_datetime")) & (F.col("trip_distance") <= 100)
     )
-    rows = _with_hour(with_pickup_zone(rows, zones, ["borough"]))
+    per_id = _with_hour(rows).groupBy("pickup_location_id", "pickup_hour").agg(
+        _count("n"), F.sum("trip_distance").alias("dist"),
+        F.sum(trip_seconds().cast("double") / F.lit(60.0)).alias("mins"),
+    )
+    named = with_pickup_zone(per_id, zones, ["borough"])
     return (
-        rows.groupBy("pickup_borough", "pickup_hour")
-        .agg(
-            _count("trips_count"),
-            F.avg("trip_distance").alias("avg_distance_miles"),
-            F.avg(trip_seconds().cast("double") / F.lit(60.0)).alias("avg_duration_minutes"),
+        named.groupBy("pickup_borough", "pickup_hour")
+        .agg(F.sum("n").alias("n"), F.sum("dist").alias("dist"), F.sum("mins").alias("mins"))
+        .select(
+            "pickup_borough", "pickup_hour", F.col("n").cast("bigint").alias("trips_count"),
+            (F.col("dist") / F.col("n")).alias("avg_distance_miles"),
+            (F.col("mins") / F.col("n")).alias("avg_duration_minutes"),
         )
         .orderBy("pickup_borough", "pickup_hour")
     )
@@ -383,11 +396,17 @@ def trips_with_zones(fact: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def fleet_share_by_borough_month(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    """Yellow and green trips and green's share per month and pickup borough."""
-    rows = with_pickup_zone(fact, zones, ["borough"])
-    out = rows.groupBy(month_start("pickup_date").alias("month"), "pickup_borough").agg(
-        F.count_if(F.col("taxi_type") == "yellow").alias("yellow_trips"),
-        F.count_if(F.col("taxi_type") == "green").alias("green_trips"),
+    """Yellow and green trips and green's share per month and pickup borough.
+
+    Trips are counted per month and zone id first; the borough lookup runs on those counts.
+    """
+    per_id = fact.groupBy(month_start("pickup_date").alias("month"), "pickup_location_id").agg(
+        F.count_if(F.col("taxi_type") == "yellow").alias("y"),
+        F.count_if(F.col("taxi_type") == "green").alias("g"),
+    )
+    named = with_pickup_zone(per_id, zones, ["borough"])
+    out = named.groupBy("month", "pickup_borough").agg(
+        F.sum("y").cast("bigint").alias("yellow_trips"), F.sum("g").cast("bigint").alias("green_trips")
     )
     return out.withColumn(
         "green_share",
@@ -411,14 +430,21 @@ def busiest_zones(fact: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
 
 
 def od_flows(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips, revenue and mean distance per pickup borough and dropoff borough."""
-    rows = with_both_zones(fact, zones)
+    """Trips, revenue and mean distance per pickup borough and dropoff borough.
+
+    Trips are reduced per (pickup id, dropoff id) first, so both lookups run
+    over at most one row per id pair.
+    """
+    per_pair = fact.groupBy("pickup_location_id", "dropoff_location_id").agg(
+        _count("n"), F.sum("total_amount").alias("r"), F.sum("trip_distance").alias("dist")
+    )
+    named = with_both_zones(per_pair, zones)
     return (
-        rows.groupBy("pickup_borough", "dropoff_borough")
-        .agg(
-            _count("trips_count"),
-            F.sum("total_amount").alias("total_revenue"),
-            F.avg("trip_distance").alias("avg_distance_miles"),
+        named.groupBy("pickup_borough", "dropoff_borough")
+        .agg(F.sum("n").alias("n"), F.sum("r").alias("total_revenue"), F.sum("dist").alias("dist"))
+        .select(
+            "pickup_borough", "dropoff_borough", F.col("n").cast("bigint").alias("trips_count"),
+            "total_revenue", (F.col("dist") / F.col("n")).alias("avg_distance_miles"),
         )
     )
 
