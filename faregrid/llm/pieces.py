@@ -142,8 +142,8 @@ class Unigram:
         found.append((starts[~lone], width[~lone], np.full(int((~lone).sum()), -1)))
         return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
-    def segment(self, words: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """Ids of the best segmentation of each word: (words, all ids, number of ids per word).
+    def segment(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the best segmentation of each word: (order, all ids, number of ids per word).
 
         Words are cut side by side: the best way to reach the first byte of
         every word, then the second, and so on.
@@ -180,11 +180,15 @@ class Unigram:
             at = start[step] - 1
             at = at[~first[step]]
         used = out >= 0
-        return words, out[used], np.add.reduceat(used, word_ends - sizes, dtype=np.int64)
+        return np.arange(len(words)), out[used], np.add.reduceat(used, word_ends - sizes, dtype=np.int64)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """(all ids, number of ids per text)."""
-        return self.words.texts([WORDS.findall(b" " + t.replace(MARKER, b" ")) if t else [] for t in texts])
+        found = [(np.empty(0, np.int32), np.empty(0, np.int64))]
+        for a in range(0, len(texts), 500):  # the words of a few texts at a time fit in memory
+            some = texts[a : a + 500]
+            found.append(self.words.texts([WORDS.findall(b" " + t.replace(MARKER, b" ")) if t else [] for t in some]))
+        return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text of the ids of one text."""

@@ -45,7 +45,7 @@ BLANKS = " \t\n\r\x0b\x0c\x85\xa0  -     　"
 CUTS = re.compile(f"[{BLANKS}]*[^{BLANKS}]+|[{BLANKS}]+")
 #: The same cuts, at blanks only, for texts in which no white space stands before a blank or at the end.
 PLAIN_CUTS = re.compile(" ?[^ ]+")
-NOT_PLAIN = re.compile(f"[{BLANKS}] | $")
+NOT_PLAIN = re.compile(r"\s(?: |$)")
 JOINABLE = re.compile(f" [^{BLANKS}](?:.*[^{BLANKS}])?", re.DOTALL)  # from a blank to a letter
 
 
@@ -69,26 +69,27 @@ class ByteLevelWords:
     def load(cls, file: str) -> ByteLevelWords:
         return cls(file)
 
-    def encode_words(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """(words, ids, ids per word).  Words that may follow each other go through the tokenizer as one text."""
-        together, alone = [], []
-        for word in words:
-            (together if JOINABLE.fullmatch(word) else alone).append(word)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)]
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(order, ids, ids per word).  Words that may follow each other go through the tokenizer as one text."""
+        joinable = np.fromiter((JOINABLE.fullmatch(word) is not None for word in words), bool, len(words))
+        alone, together = np.flatnonzero(~joinable), np.flatnonzero(joinable)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in alone.tolist()], add_special_tokens=False)]
         ids, lengths = [np.array(x, np.int32) for x in found], [np.array(list(map(len, found)), np.int64)]
         for a in range(0, len(together), 20_000):
-            part = together[a : a + 20_000]
+            part = [words[i] for i in together[a : a + 20_000].tolist()]
             joined = self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids
             ids.append(np.array(joined, np.int32))
-            word_ends = np.cumsum(np.fromiter((len(word.encode()) for word in part), np.int64, len(part)))
+            word_ends = np.cumsum(np.fromiter(map(len, map(str.encode, part)), np.int64, len(part)))
             ends = np.searchsorted(np.cumsum(self.sizes[ids[-1]]), word_ends) + 1
             lengths.append(np.diff(ends, prepend=0))
-        return alone + together, np.concatenate(ids), np.concatenate(lengths)
+        return np.r_[alone, together], np.concatenate([np.empty(0, np.int32), *ids]), np.concatenate(lengths)
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, the same as the tokenizer gives for the whole text."""
-        ids, counts = self.words.texts([(CUTS if NOT_PLAIN.search(t) else PLAIN_CUTS).findall(t) for t in texts])
-        return iter(np.split(ids, np.cumsum(counts)[:-1]))
+        for a in range(0, len(texts), 500):  # the words of a few texts at a time fit in memory
+            some = texts[a : a + 500]
+            ids, counts = self.words.texts([(CUTS if NOT_PLAIN.search(t) else PLAIN_CUTS).findall(t) for t in some])
+            yield from np.split(ids, np.cumsum(counts)[:-1])
 
 
 def skippable(magic: int, content: bytes) -> bytes:
@@ -98,7 +99,7 @@ def skippable(magic: int, content: bytes) -> bytes:
 class TokenFileWriter:
     """Writes documents to one file; ``close`` adds the ids and the seek table."""
 
-    def __init__(self, path: str, level: int = 3):
+    def __init__(self, path: str, level: int = 1):
         store, local = fs.FileSystem.from_uri(path)
         store.create_dir(os.path.dirname(local), recursive=True)
         self.out = store.open_output_stream(local, compression=None)

@@ -15,21 +15,33 @@ import numpy as np
 from faregrid.llm.texts import concat_ranges
 
 
+class Codes(dict):
+    """Numbers words as they are looked up for the first time; ``new`` lists those since it was last emptied."""
+
+    def __init__(self) -> None:
+        self.new: list = []
+
+    def __missing__(self, word: str | bytes) -> int:
+        code = self[word] = len(self)
+        self.new.append(word)
+        return code
+
+
 class WordIds:
     """Looks up the ids of words and encodes those not seen yet.
 
-    ``encode`` takes a list of different words and returns (words, ids,
-    lengths): the words in an order of its choice, all their ids in that order
-    and how many belong to each.  Once over ``limit`` words
-    are held, they are forgotten and memory stays bounded.
+    ``encode`` takes a list of different words and returns (order, ids,
+    lengths): the words' positions in an order of its choice, all their ids in
+    that order and how many belong to each.  Once over ``limit`` words are
+    held, they are forgotten and memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[list, np.ndarray, np.ndarray]], limit: int = 1_000_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray, np.ndarray]], limit: int = 1_200_000):
         self.encode, self.limit = encode, limit
         self.forget()
 
     def forget(self) -> None:
-        self.codes: dict = {}
+        self.codes = Codes()
         self.ids = np.empty(0, np.int32)
         self.starts = np.empty(0, np.int64)
         self.lengths = np.empty(0, np.int64)
@@ -38,15 +50,15 @@ class WordIds:
         """Ids of all texts (lists of words), joined, and the number of ids of each text."""
         if len(self.codes) > self.limit:
             self.forget()
-        new = list(set(chain.from_iterable(texts)).difference(self.codes))
-        if new:
-            new, ids, lengths = self.encode(new)
-            self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new)), strict=True))
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-            self.ids = np.concatenate([self.ids, ids])
-            self.lengths = np.concatenate([self.lengths, lengths])
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(texts)), np.int64, int(sizes.sum()))
+        if self.codes.new:
+            order, ids, lengths = self.encode(self.codes.new)
+            starts = np.empty((2, len(order)), np.int64)
+            starts[:, order] = len(self.ids) + np.cumsum(lengths) - lengths, lengths
+            self.starts, self.lengths = np.r_[self.starts, starts[0]], np.r_[self.lengths, starts[1]]
+            self.ids = np.concatenate([self.ids, ids])
+            self.codes.new = []
         lengths = self.lengths[codes]
         ends = np.r_[0, np.cumsum(lengths)][np.r_[0, np.cumsum(sizes)]]
         return self.ids[concat_ranges(self.starts[codes], lengths)], np.diff(ends)
