@@ -15,8 +15,11 @@ MIN_TIMED_SECONDS = 60
 
 
 def trip_seconds(pickup: str = "pickup_datetime", dropoff: str = "dropoff_datetime") -> Column:
-    """Whole seconds from pickup to dropoff (timestamps are already whole seconds)."""
-    return F.timestamp_diff("SECOND", F.col(pickup), F.col(dropoff))
+    """Whole seconds from pickup to dropoff (timestamps are already whole seconds).
+
+    The difference of two wall-clock times is the same in every session time zone.
+    """
+    return (F.col(dropoff) - F.col(pickup)).cast("interval second").cast("long")
 
 
 def is_timed(min_seconds: int = MIN_TIMED_SECONDS) -> Column:

@@ -1,9 +1,7 @@
 """Zone lookups: the fact table's location ids resolved to zone names and boroughs.
 
-The zone dimension is small and of fixed size, so it is broadcast to the
-scan tasks instead of shuffling the trips.  The broadcast is only hinted after
-checking that the dimension really is small; a larger one falls back to a
-shuffled join.  A left join with unique keys keeps every trip exactly once,
+Spark chooses the join by the size of the dimension's file: the usual small one
+is broadcast to the scan tasks, a large one is shuffled.  A left join with unique keys keeps every trip exactly once,
 and ids the dimension does not know resolve to ''.
 """
 
@@ -14,41 +12,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
-
-    Counting stops after ``max_rows + 1`` rows, so the check itself is bounded.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    A larger side is left to the planner, which shuffles both sides of the join.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def with_zone_attrs(
     trips: DataFrame,
     zones: DataFrame,
     id_col: str,
     attrs: dict[str, str],
-    small_zones: DataFrame | None = None,
 ) -> DataFrame:
     """Add dimension attributes for ``id_col``: ``attrs`` maps new column -> zone column.
 
-    Missing ids (and ids absent from ``zones``) give ''.  Pass ``small_zones`` to
-    reuse an already size-checked dimension for several lookups.
+    Missing ids (and ids absent from ``zones``) give ''.
     """
-    dim = small_zones if small_zones is not None else bounded_broadcast(zones)
     key = f"__zone_key_{id_col}"
-    side = dim.select(
+    side = zones.select(
         F.col("location_id").alias(key), *[F.col(src).alias(dst) for dst, src in attrs.items()]
     )
     joined = trips.join(side, trips[id_col] == side[key], "left").drop(key)
@@ -66,12 +42,11 @@ def with_pickup_zone(
 
 def with_both_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add pickup and dropoff zone names and boroughs."""
-    dim = bounded_broadcast(zones)
     out = with_zone_attrs(
         trips, zones, "pickup_location_id",
-        {"pickup_zone": "zone", "pickup_borough": "borough"}, small_zones=dim,
+        {"pickup_zone": "zone", "pickup_borough": "borough"},
     )
     return with_zone_attrs(
         out, zones, "dropoff_location_id",
-        {"dropoff_zone": "zone", "dropoff_borough": "borough"}, small_zones=dim,
+        {"dropoff_zone": "zone", "dropoff_borough": "borough"},
     )

@@ -1,25 +1,15 @@
 """Grouped percentiles that stay distributed however large a group grows.
 
-Spark's exact ``percentile`` keeps every value of a group in one aggregation
-buffer, and that buffer is merged in one task.  That is fine for groups of
-bounded size, but one fleet, zone or hour may hold a third of all trips, and
-its buffer would then hold a third of the data in a single task.
-
-``grouped_percentiles`` therefore splits the groups by size:
-
-* groups with at most ``hot_group_rows`` values use Spark's ``percentile``
-  (bounded state per group, one shuffle on the group keys);
-* larger ("hot") groups use a distributed selection: each pass builds, for
-  every rank still being searched, a histogram of at most ``buckets`` buckets
-  with ordinary partial aggregation, keeps the one bucket that holds the rank,
-  and narrows the search to that bucket's value range.  Once a bucket holds a
-  single distinct value, or at most ``finish_rows`` values, the rank is read
-  off directly (a window over at most ``finish_rows`` rows).  No task ever
-  holds more than the histogram of one probe or ``finish_rows`` values.
-
-Both paths give the same interpolated percentile: the value at position
-``p * (n - 1)`` of the group's sorted values, interpolating linearly between
-the two neighbours.  NaN values are ignored, like NULL.
+One fleet, zone or hour may hold a third of all trips, so no step gathers a
+group's values in one task.  ``grouped_percentiles`` counts equal values,
+sorts the counts by group and value over all partitions, and stores them.  The
+counts per group and partition (a small table) tell which partition holds a
+wanted rank; only those pieces are then read again and counted through.  Every
+group takes the same path, and a piece never exceeds a partition.
+
+A percentile is the value at position ``p * (n - 1)`` of the group's sorted
+values, interpolating linearly between the two neighbours.  NaN values are
+ignored, like NULL; a group without values has NULL percentiles.
 """
 
 from __future__ import annotations
@@ -30,32 +20,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faregrid.operators.lookup import fits_broadcast
 from faregrid.sources.tables import work_dir
 
-# Groups with more values than this use the distributed selection.
-DEFAULT_HOT_GROUP_ROWS = 2_000_000
-# A probe whose candidate values fit in this many rows is finished with a window.
-DEFAULT_FINISH_ROWS = 200_000
-# Histogram buckets per probe and pass.
-DEFAULT_BUCKETS = 4096
 # Accuracy of approximate percentiles: rank error at most n / accuracy.
 DEFAULT_APPROX_ACCURACY = 10_000
 
 _V = "__pct_value"
-_GID = "__pct_group"
-_N = "__pct_n"
-_RANK = "__pct_rank"
-_LO = "__pct_lo"
-_HI = "__pct_hi"
-_BELOW = "__pct_below"
-_STATE = "__pct_state"
-_ANS = "__pct_answer"
-_B = "__pct_bucket"
 _C = "__pct_count"
-_BMIN = "__pct_bmin"
-_BMAX = "__pct_bmax"
-_CUM = "__pct_cum"
+_N = "__pct_n"
+_PART = "__pct_partition"
+_BEFORE = "__pct_before"
 
 Percentages = Mapping[str, float | Sequence[float]]
 
@@ -64,17 +38,6 @@ def _clean(value: Column) -> Column:
     return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value.cast("double"))
 
 
-def _durable(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as a table in the shared checkpoint folder and read back.
-
-    This cuts the lineage of the iterative steps like a checkpoint does, but in
-    a single job (a reliable checkpoint computes its input twice unless kept).
-    """
-    path = work_dir(df.sparkSession, f"percentiles/{name}")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` treating NULL keys as equal; right-side key columns are dropped."""
     renamed = right.select(
@@ -90,10 +53,16 @@ def _key_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-def _spark_percentile(col: str, p: float | Sequence[float]) -> Column:
-    if isinstance(p, (int, float)):
-        return F.percentile(F.col(col), float(p))
-    return F.percentile(F.col(col), F.array(*[F.lit(float(x)) for x in p]))
+def _sorted_counts(data: DataFrame, keys: list[str]) -> DataFrame:
+    """How often each value occurs per group, sorted over all partitions and stored with their number.
+
+    Stored, the partition numbers stay the same however often the table is read.
+    """
+    counted = data.where(F.col(_V).isNotNull()).groupBy(*keys, _V).agg(F.count("*").alias(_C))
+    numbered = counted.repartitionByRange(*keys, _V).withColumn(_PART, F.spark_partition_id())
+    path = work_dir(data.sparkSession, "percentiles")
+    numbered.write.parquet(path)
+    return data.sparkSession.read.schema(numbered.schema).parquet(path)
 
 
 def grouped_percentiles(
@@ -102,199 +71,65 @@ def grouped_percentiles(
     value: Column,
     percentages: Percentages,
     aggs: Sequence[Column] = (),
-    *,
-    hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
-    finish_rows: int = DEFAULT_FINISH_ROWS,
-    buckets: int = DEFAULT_BUCKETS,
-    max_passes: int = 24,
 ) -> DataFrame:
     """Exact percentiles of ``value`` per group of ``keys``, plus other aggregates.
 
     ``percentages`` maps an output column to one percentage (a double column)
     or a list of them (an array column).  ``aggs`` are further aggregate
     columns computed over the same groups.  Output columns: ``keys``, ``aggs``,
-    then the percentile columns.  ``hot_group_rows=None`` skips the size check
-    and uses Spark's ``percentile`` for every group.
+    then the percentile columns.
     """
     keys = list(keys)
     data = df.withColumn(_V, _clean(value))
-    pct_cols = [_spark_percentile(_V, p).alias(name) for name, p in percentages.items()]
-    if hot_group_rows is None:
-        return data.groupBy(*keys).agg(*aggs, *pct_cols) if (aggs or pct_cols) else data
-    # One aggregation pass sizes every group and computes the other aggregates;
-    # its result (one row per group) is written once and reused.
-    stats = _durable(
-        data.groupBy(*keys).agg(
-            F.count(_V).alias(_N), F.min(_V).alias(_LO), F.max(_V).alias(_HI), *aggs
-        ),
-        "group_sizes",
-    )
-    if stats.where(F.col(_N) > F.lit(hot_group_rows)).isEmpty():
-        return data.groupBy(*keys).agg(*aggs, *pct_cols)
-    agg_names = [c for c in stats.columns if c not in keys and c not in (_N, _LO, _HI)]
-    hot_bounds = stats.where(F.col(_N) > F.lit(hot_group_rows)).select(*keys, _LO, _HI)
-    hot = hot_bounds.select(*keys)
-
-    # At most (rows / hot_group_rows) groups are hot; broadcast them only if that is small.
-    small = fits_broadcast(hot)
-    hot_side = F.broadcast(hot) if small else hot
-    pcts = _hot_group_percentiles(
-        _key_join(data, hot_side, keys, "left_semi"), hot_bounds, keys, percentages,
-        finish_rows, buckets, max_passes, small,
+    counts = _sorted_counts(data, keys)
+    wanted = sorted({float(x) for p in percentages.values() for x in ([p] if isinstance(p, (int, float)) else p)})
+
+    def rank(p: float, rounded) -> Column:
+        return rounded((F.col(_N) - F.lit(1)) * F.lit(p)).cast("long")
+
+    # One row per group and partition that holds some of it.
+    earlier = Window.partitionBy(*keys).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (
+        counts.groupBy(*keys, _PART)
+        .agg(F.sum(_C).alias("__size"))
+        .withColumn(_BEFORE, F.coalesce(F.sum("__size").over(earlier), F.lit(0)))
+        .withColumn(_N, F.sum("__size").over(Window.partitionBy(*keys)))
     )
-    if not stats.where(F.col(_N) <= F.lit(hot_group_rows)).isEmpty():
-        cold = _key_join(data, hot_side, keys, "left_anti").groupBy(*keys).agg(*pct_cols)
-        pcts = cold.unionByName(pcts.select(*cold.columns))
-    out = _key_join(stats, pcts, keys, "inner")
-    return out.select(*keys, *agg_names, *percentages.keys())
-
-
-def _bucket_expr(buckets: int) -> Column:
-    """Bucket of the value within its probe's range [lo, hi]; monotone in the value.
-
-    Buckets are even steps of ``asinh`` between the bounds, which spreads
-    values of any magnitude and sign (it is close to linear for small values
-    and to a logarithm for large ones); where the bounds are too close for
-    ``asinh`` to tell apart, even steps of the value itself are used.  The
-    largest value always falls in the last bucket and the smallest in the
-    first, so every pass separates at least two distinct values.
-    """
-    v, lo, hi = F.col(_V), F.col(_LO), F.col(_HI)
-    scaled = F.try_divide(F.asinh(v) - F.asinh(lo), F.asinh(hi) - F.asinh(lo))
-    linear = F.try_divide(v / F.lit(2.0) - lo / F.lit(2.0), hi / F.lit(2.0) - lo / F.lit(2.0))
-    frac = F.nanvl(F.coalesce(scaled, linear, F.lit(0.0)), F.lit(0.0))
-    inner = F.least(F.greatest(F.floor(frac * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1))
-    return F.when(v >= hi, F.lit(buckets - 1)).when(v <= lo, F.lit(0)).otherwise(inner).cast("int")
-
-
-def _candidates(values: DataFrame, probes: DataFrame) -> DataFrame:
-    """Values of each probe's group that lie inside the probe's range."""
-    v, p = values.alias("v"), probes.alias("p")
-    return v.join(
-        p,
-        (F.col("v." + _GID) == F.col("p." + _GID))
-        & (F.col("v." + _V) >= F.col("p." + _LO))
-        & (F.col("v." + _V) <= F.col("p." + _HI)),
-    ).select(
-        F.col("v." + _GID).alias(_GID), F.col("p." + _LO).alias(_LO),
-        F.col("p." + _HI).alias(_HI), F.col("v." + _V).alias(_V),
-    )
-
-
-def _hot_group_percentiles(
-    rows: DataFrame,
-    hot: DataFrame,
-    keys: list[str],
-    percentages: Percentages,
-    finish_rows: int,
-    buckets: int,
-    max_passes: int,
-    small_groups: bool,
-) -> DataFrame:
-    # ``hot`` holds the hot groups' keys and their smallest and largest values.
-    groups = _durable(hot.withColumn(_GID, F.monotonically_increasing_id()), "groups")
-    groups_side = F.broadcast(groups.select(*keys, _GID)) if small_groups else groups.select(*keys, _GID)
-    values = _durable(
-        _key_join(rows.select(*keys, _V).where(F.col(_V).isNotNull()), groups_side, keys, "inner")
-        .select(_GID, _V),
-        "values",
-    )
-    counts = values.groupBy(_GID).agg(F.count("*").alias(_N)).join(groups.select(_GID, _LO, _HI), _GID)
-
-    all_ps = sorted({float(x) for p in percentages.values() for x in ([p] if isinstance(p, (int, float)) else p)})
-    positions = [(F.col(_N) - F.lit(1)) * F.lit(p) for p in all_ps]
-    rank_cols = [F.floor(pos).cast("long") for pos in positions] + [
-        F.ceil(pos).cast("long") for pos in positions
+    inside = [
+        (rank(p, side) >= F.col(_BEFORE)) & (rank(p, side) < F.col(_BEFORE) + F.col("__size"))
+        for p in wanted
+        for side in (F.floor, F.ceil)
     ]
-    targets = counts.select(
-        _GID, _LO, _HI, F.explode(F.array_distinct(F.array(*rank_cols))).alias(_RANK)
-    ).select(
-        _GID,
-        _RANK,
-        F.col(_LO),
-        F.col(_HI),
-        F.lit(0).cast("long").alias(_BELOW),
-        F.lit("open").alias(_STATE),
-        F.lit(None).cast("double").alias(_ANS),
+    holding = pieces.where(reduce(lambda a, b: a | b, inside)).drop("__size")
+    through = Window.partitionBy(*keys, _PART).orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = _key_join(counts, holding, [*keys, _PART], "inner").withColumn(
+        "__end", F.col(_BEFORE) + F.sum(_C).over(through)
     )
-    targets = _durable(targets, "targets")
 
-    probe_keys = [_GID, _LO, _HI]
-    for _ in range(max_passes):
-        open_targets = targets.where(F.col(_STATE) == "open")
-        if open_targets.isEmpty():
-            break
-        probes = open_targets.select(*probe_keys).distinct()
-        cand = _candidates(values, probes)
-        hist = (
-            cand.withColumn(_B, _bucket_expr(buckets))
-            .groupBy(*probe_keys, _B)
-            .agg(F.count("*").alias(_C), F.min(_V).alias(_BMIN), F.max(_V).alias(_BMAX))
-        )
-        per_probe = Window.partitionBy(*probe_keys).orderBy(_B).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        hist = hist.withColumn(_CUM, F.sum(_C).over(per_probe))
-        chosen = open_targets.alias("t").join(
-            hist.alias("h"),
-            (F.col("t." + _GID) == F.col("h." + _GID))
-            & (F.col("t." + _LO) == F.col("h." + _LO))
-            & (F.col("t." + _HI) == F.col("h." + _HI))
-            & (F.col("t." + _RANK) >= F.col("t." + _BELOW) + F.col("h." + _CUM) - F.col("h." + _C))
-            & (F.col("t." + _RANK) < F.col("t." + _BELOW) + F.col("h." + _CUM)),
-        )
-        single = F.col("h." + _BMIN) == F.col("h." + _BMAX)
-        advanced = chosen.select(
-            F.col("t." + _GID).alias(_GID),
-            F.col("t." + _RANK).alias(_RANK),
-            F.col("h." + _BMIN).alias(_LO),
-            F.col("h." + _BMAX).alias(_HI),
-            (F.col("t." + _BELOW) + F.col("h." + _CUM) - F.col("h." + _C)).alias(_BELOW),
-            F.when(single, F.lit("done"))
-            .when(F.col("h." + _C) <= F.lit(finish_rows), F.lit("finish"))
-            .otherwise(F.lit("open"))
-            .alias(_STATE),
-            F.when(single, F.col("h." + _BMIN)).alias(_ANS),
-        )
-        targets = _durable(targets.where(F.col(_STATE) != "open").unionByName(advanced), "targets")
+    def value_at(at: Column) -> Column:
+        return F.max(F.when((at >= F.col("__end") - F.col(_C)) & (at < F.col("__end")), F.col(_V)))
 
-    # Whatever is still open after max_passes, and every small probe, is read off by rank.
-    to_finish = targets.where(F.col(_STATE) != "done")
-    fprobes = to_finish.select(*probe_keys).distinct()
-    fcand = _candidates(values, fprobes)
-    ranked = fcand.withColumn(
-        _C, F.row_number().over(Window.partitionBy(*probe_keys).orderBy(_V)) - F.lit(1)
+    found = near.groupBy(*keys).agg(
+        F.max(_N).alias(_N),
+        *(value_at(rank(p, F.floor)).alias(f"__low{i}") for i, p in enumerate(wanted)),
+        *(value_at(rank(p, F.ceil)).alias(f"__high{i}") for i, p in enumerate(wanted)),
     )
-    finished = to_finish.alias("t").join(
-        ranked.alias("r"),
-        (F.col("t." + _GID) == F.col("r." + _GID))
-        & (F.col("t." + _LO) == F.col("r." + _LO))
-        & (F.col("t." + _HI) == F.col("r." + _HI))
-        & (F.col("r." + _C) == F.col("t." + _RANK) - F.col("t." + _BELOW)),
-    ).select(F.col("t." + _GID).alias(_GID), F.col("t." + _RANK).alias(_RANK), F.col("r." + _V).alias(_ANS))
-    answers = targets.where(F.col(_STATE) == "done").select(_GID, _RANK, _ANS).unionByName(finished)
 
-    by_rank = answers.groupBy(_GID).agg(
-        F.map_from_entries(F.collect_list(F.struct(_RANK, _ANS))).alias("__pct_map")
+    def percentile(p: float) -> Column:
+        i = wanted.index(float(p))
+        low, high, position = F.col(f"__low{i}"), F.col(f"__high{i}"), (F.col(_N) - F.lit(1)) * F.lit(float(p))
+        between = (F.ceil(position) - position) * low + (position - F.floor(position)) * high
+        return F.when(low == high, low).otherwise(between)
+
+    percentiles = found.select(
+        *keys,
+        *(
+            (percentile(p) if isinstance(p, (int, float)) else F.array(*map(percentile, p))).alias(name)
+            for name, p in percentages.items()
+        ),
     )
-    solved = counts.join(by_rank, _GID)
-
-    def pct(p: float) -> Column:
-        pos = (F.col(_N) - F.lit(1)) * F.lit(float(p))
-        lo_r, hi_r = F.floor(pos).cast("long"), F.ceil(pos).cast("long")
-        lo_v = F.element_at(F.col("__pct_map"), lo_r)
-        hi_v = F.element_at(F.col("__pct_map"), hi_r)
-        interp = (hi_r.cast("double") - pos) * lo_v + (pos - lo_r.cast("double")) * hi_v
-        return F.when((lo_r == hi_r) | (lo_v == hi_v), lo_v).otherwise(interp)
-
-    out_cols = []
-    for name, p in percentages.items():
-        if isinstance(p, (int, float)):
-            out_cols.append(pct(p).alias(name))
-        else:
-            out_cols.append(F.array(*[pct(x) for x in p]).alias(name))
-    result = solved.select(_GID, *out_cols)
-    return groups.join(result, _GID).select(*keys, *percentages.keys())
+    groups = data.groupBy(*keys).agg(*aggs) if aggs else data.select(*keys).distinct()
+    return _key_join(groups, percentiles, keys, "left")
 
 
 def approx_grouped_percentiles(

@@ -28,10 +28,11 @@ from faregrid.plans.metrics import latest_loaded_date
 from faregrid.sources.fleets import read_fleet
 from faregrid.sources.jdbc import replace_rows
 from faregrid.sources.tables import (
+    add_days_in_order,
     append_table,
     read_fact,
     replace_table,
-    write_fact_days,
+    write_days,
 )
 from faregrid.sources.zones import ZONE_COLUMNS
 
@@ -160,7 +161,7 @@ def load_day(raw: DataFrame, fact_path: str, day: dt.date) -> None:
     untouched, a day without source rows changes nothing, and a rerun gives the
     same table.  No floor applies.
     """
-    write_fact_days(conform_trips(raw.where(day_range("pickup_datetime", day, day))), fact_path)
+    write_days(conform_trips(raw.where(day_range("pickup_datetime", day, day))), fact_path)
 
 
 def daily_load_run(
@@ -179,39 +180,16 @@ def daily_load_run(
     return day
 
 
-def catch_up(
-    spark: SparkSession,
-    raw: DataFrame,
-    fact_path: str,
-    floor: dt.date = FACT_FLOOR,
-    days_per_commit: int | None = None,
-    max_days: int | None = None,
-) -> None:
+def catch_up(spark: SparkSession, raw: DataFrame, fact_path: str, floor: dt.date = FACT_FLOOR) -> None:
     """Load every source day after the watermark, as repeated daily runs would.
 
     Days on or before the watermark are never reloaded, even if the source
-    holds more rows for them.  ``max_days`` loads only the first that many
-    pending days (a bounded catch-up; the next run continues after them).  By default all pending days are written in one
-    job; ``days_per_commit`` commits them in ascending groups instead, so a
-    stop between commits loses at most one group and a rerun continues after
-    the last committed day.
+    holds more rows for them.  The pending days are written in one job and
+    appear in the table in ascending order, so after a stop the watermark is
+    the last whole day and a rerun continues behind it.
     """
     start = _start_after(latest_loaded_date(read_fact(spark, fact_path)), floor)
-    pending = raw.where(day_range("pickup_datetime", start))
-    if not days_per_commit and not max_days:
-        write_fact_days(conform_trips(pending), fact_path)
-        return
-    # The pending days (at most one row per calendar day) decide the commit groups.
-    days = [
-        r[0]
-        for r in pending.select(F.to_date("pickup_datetime").alias("d")).distinct().orderBy("d").collect()
-    ]
-    if max_days:
-        days = days[:max_days]
-    days_per_commit = days_per_commit or len(days) or 1
-    for i in range(0, len(days), days_per_commit):
-        group = days[i:i + days_per_commit]
-        write_fact_days(conform_trips(raw.where(day_range("pickup_datetime", group[0], group[-1]))), fact_path)
+    add_days_in_order(conform_trips(raw.where(day_range("pickup_datetime", start))), fact_path)
 
 
 def source_fact_reconciliation(
@@ -274,13 +252,13 @@ def repair_partial_days(
     rows = raw.where(day_range("pickup_datetime", days[0], days[-1])).where(
         F.to_date("pickup_datetime").isin(days)
     )
-    write_fact_days(conform_trips(rows), fact_path)
+    write_days(conform_trips(rows), fact_path)
     return days
 
 
 def load_fact(raw: DataFrame, fact_path: str, floor: dt.date = FACT_FLOOR) -> None:
     """Write every conformed day on or after ``floor`` (a full initial load)."""
-    write_fact_days(fact_rows(raw, floor), fact_path)
+    write_days(fact_rows(raw, floor), fact_path)
 
 
 # --- copies of the raw table ---------------------------------------------------

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faregrid.operators.conform import ntz_literal
-from faregrid.operators.lookup import bounded_broadcast
 from faregrid.operators.rules import (
     DEFAULT_RULES,
     FAIL_THRESHOLD,
@@ -145,11 +144,9 @@ def unknown_zone_ids(fact: DataFrame, zones: DataFrame) -> DataFrame:
     per_id = sides.groupBy("location_id").agg(
         F.sum("p").cast("bigint").alias("pickup_trips"), F.sum("d").cast("bigint").alias("dropoff_trips")
     )
-    dim = bounded_broadcast(
-        zones.select(
-            F.col("location_id").alias("__zid"),
-            ((F.col("zone") != "") & (F.col("borough") != "")).alias("__named"),
-        )
+    dim = zones.select(
+        F.col("location_id").alias("__zid"),
+        ((F.col("zone") != "") & (F.col("borough") != "")).alias("__named"),
     )
     joined = per_id.join(dim, per_id["location_id"] == dim["__zid"], "left")
     return (

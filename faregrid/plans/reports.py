@@ -39,7 +39,6 @@ from faregrid.functions.time import day_of_week, month_start, week_start_sunday
 from faregrid.operators.lookup import with_both_zones, with_pickup_zone, with_zone_attrs
 from faregrid.operators.quantiles import (
     DEFAULT_APPROX_ACCURACY,
-    DEFAULT_HOT_GROUP_ROWS,
     approx_grouped_percentiles,
     grouped_percentiles,
 )
@@ -117,12 +116,12 @@ def revenue_by_vendor_month(fact: DataFrame) -> DataFrame:
 
 
 def revenue_by_ratecode(
-    fact: DataFrame, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS, approx: bool = False
+    fact: DataFrame, *, approx: bool = False
 ) -> DataFrame:
     """Trips, revenue and median fare per fleet and rate code label."""
     out = _median(
         fact, ["taxi_type", "ratecode"], F.col("fare_amount"), "median_fare", "trips_count",
-        hot_group_rows, [F.sum("total_amount").alias("total_revenue")], approx=approx,
+        [F.sum("total_amount").alias("total_revenue")], approx=approx,
     )
     return out.select("taxi_type", "ratecode", "trips_count", "total_revenue", "median_fare")
 
@@ -174,42 +173,39 @@ def passenger_count_profile(fact: DataFrame) -> DataFrame:
 
 def _median(
     rows: DataFrame, keys: list[str], value: Column, median: str, count: str,
-    hot_group_rows: int | None, extra: list[Column] | None = None, approx: bool = False,
+    extra: list[Column] | None = None, approx: bool = False,
 ) -> DataFrame:
     """Exact (or, with ``approx``, sketched) median of ``value`` with a row count per group."""
     aggs = [_count(count), *(extra or [])]
     if approx:
         return approx_grouped_percentiles(rows, keys, value, {median: 0.5}, aggs)
-    return grouped_percentiles(rows, keys, value, {median: 0.5}, aggs, hot_group_rows=hot_group_rows)
+    return grouped_percentiles(rows, keys, value, {median: 0.5}, aggs)
 
 
 def top_hour_zone_rate(
-    fact: DataFrame, zones: DataFrame, k: int = 50, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
-    approx: bool = False,
+    fact: DataFrame, zones: DataFrame, k: int = 50, *, approx: bool = False,
 ) -> DataFrame:
     """The k pickup hour and zone pairs with the highest median revenue per hour (timed trips)."""
     rows = _with_hour(with_pickup_zone(_timed(fact), zones, ["zone"]))
     out = _median(rows, ["pickup_hour", "pickup_zone"], revenue_per_hour(),
-                  "median_revenue_per_hour", "trips_count", hot_group_rows, approx=approx)
+                  "median_revenue_per_hour", "trips_count", approx=approx)
     out = out.select("pickup_hour", "pickup_zone", "median_revenue_per_hour", "trips_count")
     return top_k(out, [F.desc("median_revenue_per_hour"), F.asc("pickup_hour"), F.asc("pickup_zone")], k)
 
 
 def top_zone_fare_per_mile(
-    fact: DataFrame, zones: DataFrame, k: int = 20, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
-    approx: bool = False,
+    fact: DataFrame, zones: DataFrame, k: int = 20, *, approx: bool = False,
 ) -> DataFrame:
     """The k fleet and pickup zone pairs with the highest median fare per mile (>= 0.1 mi)."""
     rows = with_pickup_zone(_min_distance(fact), zones, ["zone"])
     out = _median(rows, ["taxi_type", "pickup_zone"], fare_per_mile(),
-                  "median_revenue_per_mile", "trips_count", hot_group_rows, approx=approx)
+                  "median_revenue_per_mile", "trips_count", approx=approx)
     out = out.select("taxi_type", "pickup_zone", "median_revenue_per_mile", "trips_count")
     return top_k(out, [F.desc("median_revenue_per_mile"), F.asc("taxi_type"), F.asc("pickup_zone")], k)
 
 
 def tip_ratio_by_payment(
-    fact: DataFrame, min_fare: float = 2.5, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
-    approx: bool = False,
+    fact: DataFrame, min_fare: float = 2.5, *, approx: bool = False,
 ) -> DataFrame:
     """Median tip share of fare per payment label for fares >= min_fare, with totals.
 
@@ -218,7 +214,7 @@ def tip_ratio_by_payment(
     rows = fact.where(F.col("fare_amount") >= min_fare)
     out = _median(
         rows, ["payment_type"], F.try_divide(F.col("tip_amount"), F.col("fare_amount")),
-        "median_tip_ratio", "trips_count", hot_group_rows,
+        "median_tip_ratio", "trips_count",
         [F.sum("tip_amount").alias("total_tips"), F.sum("fare_amount").alias("total_fare")],
         approx=approx,
     )
@@ -229,86 +225,84 @@ def tip_ratio_by_payment(
 
 def top_zones_by_rate(
     fact: DataFrame, zones: DataFrame, k: int = 5, min_trips: int = 1000,
-    *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS, approx: bool = False,
+    *, approx: bool = False,
 ) -> DataFrame:
     """The k pickup zones with more than ``min_trips`` timed trips and the highest median rate."""
     rows = with_pickup_zone(_timed(fact), zones, ["zone"])
     out = _median(rows, ["pickup_zone"], revenue_per_hour(),
-                  "median_revenue_per_hour", "trips_count", hot_group_rows, approx=approx)
+                  "median_revenue_per_hour", "trips_count", approx=approx)
     out = out.where(F.col("trips_count") > min_trips).select(
         "pickup_zone", "median_revenue_per_hour", "trips_count"
     )
     return top_k(out, [F.desc("median_revenue_per_hour"), F.asc("pickup_zone")], k)
 
 
-def rate_heatmap(fact: DataFrame, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS, approx: bool = False) -> DataFrame:
+def rate_heatmap(fact: DataFrame, *, approx: bool = False) -> DataFrame:
     """Median revenue per hour per weekday (Monday = 1) and pickup hour, timed trips."""
     rows = _with_hour(_timed(fact)).withColumn("day_of_week", day_of_week("pickup_datetime"))
     out = _median(rows, ["day_of_week", "pickup_hour"], revenue_per_hour(),
-                  "median_hourly_rate", "total_trips", hot_group_rows, approx=approx)
+                  "median_hourly_rate", "total_trips", approx=approx)
     return out.select("day_of_week", "pickup_hour", "median_hourly_rate", "total_trips").orderBy(
         "day_of_week", "pickup_hour"
     )
 
 
-def rate_by_fleet(fact: DataFrame, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS, approx: bool = False) -> DataFrame:
+def rate_by_fleet(fact: DataFrame, *, approx: bool = False) -> DataFrame:
     """Median revenue per hour per fleet, over every timed trip of the fleet."""
     out = _median(_timed(fact), ["taxi_type"], revenue_per_hour(),
-                  "median_revenue_per_hour", "trips_count", hot_group_rows, approx=approx)
+                  "median_revenue_per_hour", "trips_count", approx=approx)
     return out.select("taxi_type", "median_revenue_per_hour", "trips_count")
 
 
-def fare_per_mile_by_fleet(fact: DataFrame, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS, approx: bool = False) -> DataFrame:
+def fare_per_mile_by_fleet(fact: DataFrame, *, approx: bool = False) -> DataFrame:
     """Median fare per mile per fleet for trips of at least 0.1 miles."""
     out = _median(_min_distance(fact), ["taxi_type"], fare_per_mile(),
-                  "median_revenue_per_mile", "trips_count", hot_group_rows, approx=approx)
+                  "median_revenue_per_mile", "trips_count", approx=approx)
     return out.select("taxi_type", "median_revenue_per_mile", "trips_count")
 
 
-def rate_by_day_type(fact: DataFrame, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS, approx: bool = False) -> DataFrame:
+def rate_by_day_type(fact: DataFrame, *, approx: bool = False) -> DataFrame:
     """Median revenue per hour per fleet on weekdays against weekends (Saturday, Sunday)."""
     rows = _timed(fact).withColumn(
         "day_type",
         F.when(day_of_week("pickup_datetime").isin(6, 7), F.lit("weekend")).otherwise(F.lit("weekday")),
     )
     out = _median(rows, ["taxi_type", "day_type"], revenue_per_hour(),
-                  "median_revenue_per_hour", "trips_count", hot_group_rows, approx=approx)
+                  "median_revenue_per_hour", "trips_count", approx=approx)
     return out.select("taxi_type", "day_type", "median_revenue_per_hour", "trips_count")
 
 
-def rate_by_hour(fact: DataFrame, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS, approx: bool = False) -> DataFrame:
+def rate_by_hour(fact: DataFrame, *, approx: bool = False) -> DataFrame:
     """Median revenue per hour per pickup hour of the day, timed trips."""
     out = _median(_with_hour(_timed(fact)), ["pickup_hour"], revenue_per_hour(),
-                  "median_revenue_per_hour", "trips_count", hot_group_rows, approx=approx)
+                  "median_revenue_per_hour", "trips_count", approx=approx)
     return out.select("pickup_hour", "median_revenue_per_hour", "trips_count").orderBy("pickup_hour")
 
 
 def zone_month_rate_trend(
-    fact: DataFrame, zones: DataFrame, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
-    approx: bool = False,
+    fact: DataFrame, zones: DataFrame, *, approx: bool = False,
 ) -> DataFrame:
     """Median revenue per hour per pickup zone name and month, timed trips."""
     rows = with_pickup_zone(_timed(fact), zones, ["zone"]).withColumn(
         "month", month_start("pickup_date")
     )
     out = _median(rows, ["pickup_zone", "month"], revenue_per_hour(),
-                  "median_revenue_per_hour", "trips_count", hot_group_rows, approx=approx)
+                  "median_revenue_per_hour", "trips_count", approx=approx)
     return out.select("pickup_zone", "month", "median_revenue_per_hour", "trips_count")
 
 
 # --- price beside demand ---------------------------------------------------
 
 
-def price_demand_by_hour(fact: DataFrame, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS, approx: bool = False) -> DataFrame:
+def price_demand_by_hour(fact: DataFrame, *, approx: bool = False) -> DataFrame:
     """Pickups and median fare per mile per pickup hour (>= 0.1 mi); no elasticity fit."""
     out = _median(_with_hour(_min_distance(fact)), ["pickup_hour"], fare_per_mile(),
-                  "median_price_per_mile", "pickup_count", hot_group_rows, approx=approx)
+                  "median_price_per_mile", "pickup_count", approx=approx)
     return out.select("pickup_hour", "pickup_count", "median_price_per_mile").orderBy("pickup_hour")
 
 
 def price_demand_by_borough_hour(
-    fact: DataFrame, zones: DataFrame, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
-    approx: bool = False,
+    fact: DataFrame, zones: DataFrame, *, approx: bool = False,
 ) -> DataFrame:
     """Pickups and median fare per mile per pickup borough and hour.
 
@@ -319,7 +313,7 @@ def price_demand_by_borough_hour(
     )
     rows = _with_hour(with_pickup_zone(rows, zones, ["borough"]))
     out = _median(rows, ["pickup_borough", "pickup_hour"], fare_per_mile(),
-                  "median_price_per_mile", "pickup_count", hot_group_rows, approx=approx)
+                  "median_price_per_mile", "pickup_count", approx=approx)
     return out.select("pickup_borough", "pickup_hour", "pickup_count", "median_price_per_mile").orderBy(
         "pickup_borough", "pickup_hour"
     )
@@ -329,14 +323,13 @@ def price_demand_by_borough_hour(
 
 
 def speed_by_hour_borough(
-    fact: DataFrame, zones: DataFrame, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
-    approx: bool = False,
+    fact: DataFrame, zones: DataFrame, *, approx: bool = False,
 ) -> DataFrame:
     """Median speed in mph per pickup hour and borough: timed trips with distance > 0."""
     rows = _timed(fact).where(F.col("trip_distance") > 0)
     rows = _with_hour(with_pickup_zone(rows, zones, ["borough"]))
     out = _median(rows, ["pickup_hour", "pickup_borough"], speed_mph(),
-                  "median_speed_mph", "trips_count", hot_group_rows, approx=approx)
+                  "median_speed_mph", "trips_count", approx=approx)
     return out.select("pickup_hour", "pickup_borough", "median_speed_mph", "trips_count").orderBy(
         "pickup_hour", "pickup_borough"
     )
@@ -346,8 +339,7 @@ DURATION_PERCENTILES = (0.5, 0.9, 0.99)
 
 
 def duration_percentiles(
-    fact: DataFrame, zones: DataFrame, *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS,
-    approx: bool = False,
+    fact: DataFrame, zones: DataFrame, *, approx: bool = False,
 ) -> DataFrame:
     """[p50, p90, p99] of trip minutes per pickup borough, trips with dropoff after pickup."""
     rows = with_pickup_zone(
@@ -357,7 +349,7 @@ def duration_percentiles(
     if approx:
         out = approx_grouped_percentiles(rows, ["pickup_borough"], duration_minutes(), pcts)
     else:
-        out = grouped_percentiles(rows, ["pickup_borough"], duration_minutes(), pcts, hot_group_rows=hot_group_rows)
+        out = grouped_percentiles(rows, ["pickup_borough"], duration_minutes(), pcts)
     return out.select("pickup_borough", "duration_minutes_p50_p90_p99")
 
 
@@ -530,7 +522,7 @@ def approx_rate_heatmap(fact: DataFrame, accuracy: int = DEFAULT_APPROX_ACCURACY
 
 def tip_share_by_zone(
     fact: DataFrame, zones: DataFrame, min_fare: float = 2.5,
-    *, hot_group_rows: int | None = DEFAULT_HOT_GROUP_ROWS, approx: bool = False,
+    *, approx: bool = False,
 ) -> DataFrame:
     """Median tip share of fare per pickup zone name, card trips with fare >= min_fare.
 
@@ -540,7 +532,7 @@ def tip_share_by_zone(
     rows = with_pickup_zone(rows, zones, ["zone"])
     out = _median(
         rows, ["pickup_zone"], F.try_divide(F.col("tip_amount"), F.col("fare_amount")),
-        "median_tip_ratio", "trips_count", hot_group_rows,
+        "median_tip_ratio", "trips_count",
         [F.sum("tip_amount").alias("total_tips"), F.sum("fare_amount").alias("total_fare")],
         approx=approx,
     )

@@ -17,7 +17,7 @@ from faregrid.sources.tables import (
     read_table,
     replace_table,
     work_dir,
-    write_fact_days,
+    write_days,
 )
 from faregrid.sources.zones import ZONE_COLUMNS, read_zone_csv, read_zone_table
 
@@ -40,5 +40,5 @@ __all__ = [
     "replace_table",
     "table_path",
     "work_dir",
-    "write_fact_days",
+    "write_days",
 ]

@@ -1,12 +1,13 @@
 """Trip record files of the two fleets.
 
 Each fleet ships its own column names and column set, so each is read with its
-own declared schema: files are never inferred, and a file whose columns drift
-fails loudly instead of silently changing types downstream.
+own declared schema: types are never inferred, and files whose columns differ
+from the schema stop the load instead of reading as NULL.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -80,10 +81,31 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
+def check_columns(spark: SparkSession, path: str | list[str], fleet: str) -> None:
+    """Stop if the files at ``path`` have other columns than the fleet's schema.
+
+    Executors merge the files' schemas, so a renamed or added column in any
+    file is found.  A column that only some files lack is not: others have it.
+    A path without files passes.
+    """
+    try:
+        found = set(spark.read.option("mergeSchema", True).parquet(*([path] if isinstance(path, str) else path)).columns)
+    except AnalysisException as err:
+        if (err.getCondition() or "") in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return
+        raise
+    declared = set(FLEET_SCHEMAS[fleet].fieldNames())
+    if found != declared:
+        raise ValueError(
+            f"{fleet} trip files at {path}: missing columns {sorted(declared - found)}, unknown columns {sorted(found - declared)}"
+        )
+
+
 def read_fleet(spark: SparkSession, paths: str | list[str], fleet: str) -> DataFrame:
     """Read one fleet's trip files with that fleet's declared schema."""
     if isinstance(paths, str):
         paths = [paths]
+    check_columns(spark, paths, fleet)
     return spark.read.schema(FLEET_SCHEMAS[fleet]).parquet(*paths)
 
 

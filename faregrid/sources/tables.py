@@ -75,27 +75,17 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, FACT_SCHEMA)
 
 
-def write_fact_days(
-    fact_rows: DataFrame,
-    path: str,
-    max_records_per_file: int = 5_000_000,
-    cluster_days: bool = False,
-) -> None:
-    """Replace, in the fact table at ``path``, every day present in ``fact_rows``.
-
-    Days absent from ``fact_rows`` are untouched; empty input changes nothing.
-    By default no shuffle is added: each task writes the days it holds, which
-    suits trip files that arrive ordered by time (a task holds a few days).
-    For input in no particular order, ``cluster_days=True`` first
-    range-partitions by (pickup_date, pickup_datetime): sampled boundaries
-    give each task a contiguous stretch of time, so a day is written by few
-    tasks, and a busy day is still split across several.
+def write_days(fact_rows: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
+    """Replace, in the table of days at ``path``, every day present in ``fact_rows``.
+
+    Late records put many days into every scan task.  The rows are therefore
+    rebalanced by day first: a small day becomes one file, and Spark splits a
+    busy day over several tasks.
     """
-    rows = fact_rows.select(*FACT_SCHEMA.fieldNames())
-    if cluster_days:
-        rows = rows.repartitionByRange(FACT_PARTITION, "pickup_datetime")
     (
-        rows.write.mode("overwrite")
+        fact_rows.select(*FACT_SCHEMA.fieldNames())
+        .hint("rebalance", FACT_PARTITION)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(FACT_PARTITION)
@@ -103,6 +93,32 @@ def write_fact_days(
     )
 
 
+def add_days_in_order(fact_rows: DataFrame, path: str) -> None:
+    """Add new days to the table of days at ``path``, the earliest first.
+
+    All rows are written once to a folder beside the table, then its day
+    folders are moved into place in ascending order.  Wherever a stop falls,
+    the table holds every new day up to its latest one, whole.  A stopped run
+    leaves its own folder beside the table; nothing reads it.
+    """
+    spark = fact_rows.sparkSession
+    staged = f"{path.rstrip('/')}.pending-{uuid.uuid4().hex}"
+    write_days(fact_rows, staged)
+    folder = spark._jvm.org.apache.hadoop.fs.Path
+    store = folder(staged).getFileSystem(spark._jsc.hadoopConfiguration())
+    names = sorted(entry.getPath().getName() for entry in store.listStatus(folder(staged)) if entry.isDirectory())
+    store.mkdirs(folder(path))
+    for name in names:
+        move_day(store, folder(staged, name), folder(path, name))
+    store.delete(folder(staged), True)
+
+
+def move_day(store, source, target) -> None:
+    """Move one day's folder into the table."""
+    if not store.rename(source, target):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append the rows of ``df`` to the Parquet table at ``path``."""
     writer = df.write.mode("append")

@@ -23,7 +23,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faregrid.functions.time import hour_start
 from faregrid.operators.conform import FACT_FLOOR, fact_rows
-from faregrid.operators.lookup import bounded_broadcast
 from faregrid.operators.rules import DEFAULT_RULES, FAIL_THRESHOLD, graded_rules, rule_counts
 from faregrid.plans.quality import LOG_SCHEMA, utc_now
 from faregrid.operators.conform import ntz_literal
@@ -72,9 +71,7 @@ def stream_revenue_by_day(
 
 def hourly_pickups_stream(raw: DataFrame, zones: DataFrame, floor: dt.date = FACT_FLOOR) -> DataFrame:
     """Streaming pickups per clock hour and pickup borough (a stream-static lookup)."""
-    dim = bounded_broadcast(
-        zones.select(F.col("location_id").alias("__zid"), F.col("borough").alias("__borough"))
-    )
+    dim = zones.select(F.col("location_id").alias("__zid"), F.col("borough").alias("__borough"))
     rows = fact_rows(raw, floor)
     joined = rows.join(dim, rows["pickup_location_id"] == dim["__zid"], "left")
     return joined.groupBy(

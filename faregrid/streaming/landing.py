@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faregrid.operators.conform import unify_fleets
-from faregrid.sources.fleets import FLEET_SCHEMAS, FLEETS
+from faregrid.sources.fleets import FLEET_SCHEMAS, FLEETS, check_columns
 
-# File names of each fleet's landing files.
+# Names of each fleet's landing files, or of folders of part files.
 LANDING_GLOBS: dict[str, str] = {"yellow": "yellow_*.parquet", "green": "green_*.parquet"}
 
 
@@ -18,14 +18,16 @@ def landing_stream(
     max_files_per_trigger: int | None = None,
     glob: str | None = None,
 ) -> DataFrame:
-    """Records of ``fleet``'s files in ``landing_dir``, read with the fleet's declared schema."""
-    reader = (
-        spark.readStream.schema(FLEET_SCHEMAS[fleet])
-        .option("pathGlobFilter", glob or LANDING_GLOBS[fleet])
-    )
+    """Records of ``fleet``'s files in ``landing_dir``, read with the fleet's declared schema.
+
+    Files that have landed by now are checked for their columns.
+    """
+    path = f"{landing_dir.rstrip('/')}/{glob or LANDING_GLOBS[fleet]}"
+    check_columns(spark, path, fleet)
+    reader = spark.readStream.schema(FLEET_SCHEMAS[fleet])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(path)
 
 
 def raw_stream(

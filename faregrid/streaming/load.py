@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from faregrid.operators.conform import FACT_FLOOR, fact_rows
-from faregrid.sources.tables import FACT_SCHEMA, write_fact_days
+from faregrid.sources.tables import FACT_SCHEMA, write_days
 from faregrid.streaming.landing import raw_stream
 
 STAGED_SCHEMA = T.StructType(
@@ -40,22 +40,19 @@ def rebuild_touched_days(
 ) -> list[dt.date]:
     """Stage one micro-batch of raw records and rebuild the fact days it touched.
 
-    The batch is kept while it is used twice (its days, its rows), and only the
-    touched days' staging folders are read back, so a batch costs work in
-    proportion to its own size and days, not to the stream's history.
+    Only the pickup times are read to learn the touched days, and only those
+    days' staging folders are read back, so a batch costs work in proportion to
+    its own size and days, not to the stream's history.
     """
     spark = batch.sparkSession
-    staged = fact_rows(batch, floor).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-    try:
-        days = sorted(r[0] for r in staged.select("pickup_date").distinct().collect())
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("pickup_date", "batch_id")
-            .parquet(staging_path)
-        )
-    finally:
-        staged.unpersist()
+    staged = fact_rows(batch, floor).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    days = sorted(r[0] for r in staged.select("pickup_date").distinct().collect())
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("pickup_date", "batch_id")
+        .parquet(staging_path)
+    )
     if days:
         base = staging_path.rstrip("/")
         touched = (
@@ -63,7 +60,7 @@ def rebuild_touched_days(
             .option("basePath", base)
             .parquet(*[f"{base}/pickup_date={d.isoformat()}" for d in days])
         )
-        write_fact_days(touched.drop("batch_id"), fact_path)
+        write_days(touched.drop("batch_id"), fact_path)
     return days
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from faregrid.operators.conform import conform_trips, fact_rows
 from faregrid.plans import loading
 from faregrid.plans.jobs import raw_trips
+from faregrid.sources import tables
 from faregrid.sources.fleets import FLEET_SCHEMAS, read_fleet, table_path
-from faregrid.sources.tables import read_fact, write_fact_days
+from faregrid.sources.tables import read_fact, write_days
 from faregrid.testing.compare import compare_rows
 from tests.trips import raw_df, trip
 
@@ -69,7 +70,7 @@ def test_catch_up_resumes_and_ignores_late_rows(spark, scratch, small_raw):
     loading.load_day(small_raw, path, dt.date(2024, 1, 1))
     loading.load_day(small_raw, path, dt.date(2024, 1, 2))  # a stop after two days
     late = small_raw.unionByName(raw_df(spark, [trip(dt.datetime(2024, 1, 1, 23))]))
-    loading.catch_up(spark, late, path, days_per_commit=1)
+    loading.catch_up(spark, late, path)
     got = read_fact(spark, path)
     want = fact_rows(small_raw)
     assert compare_rows(rows(got), rows(want)) is None
@@ -79,8 +80,8 @@ def test_repair_partial_days(spark, scratch, small_raw):
     path = f"{scratch}/fact"
     # a crashed load left one of the two trips of the 2nd
     full = fact_rows(small_raw)
-    write_fact_days(full.where(F.col("pickup_date") != dt.date(2024, 1, 2)), path)
-    write_fact_days(full.where(F.col("pickup_date") == dt.date(2024, 1, 2)).limit(1), path)
+    write_days(full.where(F.col("pickup_date") != dt.date(2024, 1, 2)), path)
+    write_days(full.where(F.col("pickup_date") == dt.date(2024, 1, 2)).limit(1), path)
     assert loading.repair_partial_days(spark, small_raw, path) == [dt.date(2024, 1, 2)]
     want = full
     assert compare_rows(rows(read_fact(spark, path)), rows(want)) is None
@@ -119,12 +120,39 @@ def test_dedupe_keeps_one_of_each(spark, scratch):
     assert spark.read.parquet(f"{scratch}/d").count() == 3
 
 
-def test_catch_up_max_days(spark, scratch, small_raw):
-    path = f"{scratch}/fact"
-    loading.catch_up(spark, small_raw, path, max_days=2)
+def test_stopped_catch_up_continues_with_whole_days(spark, scratch, small_raw, monkeypatch):
+    path, moved = f"{scratch}/fact", []
+    move = tables.move_day
+
+    def stop_after_two(store, source, target):
+        if len(moved) == 2:
+            raise OSError("stopped")  # made up for the test
+        moved.append(target)
+        move(store, source, target)
+
+    monkeypatch.setattr(tables, "move_day", stop_after_two)
+    with pytest.raises(OSError, match="stopped"):
+        loading.catch_up(spark, small_raw, path)
     assert sorted({r.pickup_date.day for r in read_fact(spark, path).collect()}) == [1, 2]
-    loading.catch_up(spark, small_raw, path, max_days=2)
-    assert sorted({r.pickup_date.day for r in read_fact(spark, path).collect()}) == [1, 2, 4, 5]
+    monkeypatch.setattr(tables, "move_day", move)
+    loading.catch_up(spark, small_raw, path)
+    assert compare_rows(rows(read_fact(spark, path)), rows(fact_rows(small_raw))) is None
+
+
+def test_renamed_column_stops_the_load(spark, scratch, data_dir):
+    good = read_fleet(spark, table_path(f"{data_dir}/odd", "green_trips"), "green").limit(20)
+    good.write.parquet(f"{scratch}/files/a")
+    good.withColumnRenamed("total_amount", "total").write.parquet(f"{scratch}/files/b")
+    with pytest.raises(ValueError, match="unknown columns .'total'"):
+        loading.ingest_fleet_files(
+            spark, [(f"{scratch}/files/a", "t"), (f"{scratch}/files/b", "t")], f"{scratch}/staging", {"t": "green"}
+        )
+
+
+def test_small_days_become_one_file_each(spark, scratch):
+    late = [trip(dt.datetime(2024, 1, 1 + i % 25, 8), fare_amount=float(i)) for i in range(400)]
+    write_days(fact_rows(raw_df(spark, late).repartition(16)), f"{scratch}/fact")
+    assert len(read_fact(spark, f"{scratch}/fact").inputFiles()) == 25
 
 
 def test_zone_csv_load(spark, scratch):
@@ -169,13 +197,6 @@ def test_jdbc_day_predicates():
     ]
 
 
-def test_clustered_day_write_gives_same_table(spark, scratch, small_raw):
-    plain, clustered = f"{scratch}/plain", f"{scratch}/clustered"
-    write_fact_days(fact_rows(small_raw), plain)
-    write_fact_days(fact_rows(small_raw), clustered, cluster_days=True)
-    assert compare_rows(rows(read_fact(spark, clustered)), rows(read_fact(spark, plain))) is None
-
-
 def test_ingest_with_nothing_to_load(spark, scratch):
     assert loading.ingest_fleet_files(spark, [], scratch, {}).count() == 0
 

@@ -4,7 +4,6 @@ import math
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from faregrid.operators.quantiles import approx_grouped_percentiles, grouped_percentiles
@@ -38,14 +37,12 @@ def make_rows(seed=7):
     return rows
 
 
-@pytest.mark.parametrize("hot_group_rows,finish_rows,buckets", [(100, 50, 8), (100, 5, 4), (400, 1000, 64), (0, 3, 16)])
-def test_hot_groups_match_brute_force(spark, hot_group_rows, finish_rows, buckets):
+def test_groups_of_all_sizes_match_brute_force(spark):
     rows = make_rows()
     df = spark.createDataFrame(rows, "g string, x double")
     ps = {"p50": 0.5, "p01": 0.01, "all": [0.0, 0.25, 0.9, 0.99, 1.0]}
     out = grouped_percentiles(
         df, ["g"], F.col("x"), ps, [F.count(F.lit(1)).alias("n")],
-        hot_group_rows=hot_group_rows, finish_rows=finish_rows, buckets=buckets,
     )
     got = {r["g"]: r for r in out.collect()}
     groups = {}
@@ -66,11 +63,8 @@ def test_hot_groups_match_brute_force(spark, hot_group_rows, finish_rows, bucket
 
 def test_values_1_2_3_10(spark):
     df = spark.createDataFrame([("a", float(v)) for v in (1, 2, 3, 10)], "g string, x double")
-    for hot in (None, 2):
-        r = grouped_percentiles(
-            df, ["g"], F.col("x"), {"q": [0.5, 0.9, 0.99]}, hot_group_rows=hot, finish_rows=1, buckets=2
-        ).first()
-        np.testing.assert_allclose(r["q"], [2.5, 7.9, 9.79], rtol=1e-12)
+    r = grouped_percentiles(df, ["g"], F.col("x"), {"q": [0.5, 0.9, 0.99]}).first()
+    np.testing.assert_allclose(r["q"], [2.5, 7.9, 9.79], rtol=1e-12)
 
 
 def test_approx_within_rank_bound(spark):

@@ -9,6 +9,7 @@ from faregrid.plans import quality, reports
 from faregrid.plans.jobs import raw_trips
 from faregrid.sources.tables import read_fact
 from faregrid.streaming import aggregates, ingest, load
+from faregrid.streaming import jobs as stream_jobs
 from faregrid.testing.compare import compare_rows
 
 MONTHS = ("2024-01", "2024-04", "2024-07")
@@ -103,6 +104,23 @@ def test_stream_aggregates_and_quality_match_batch(spark, scratch, source):
     assert compare_rows(rows(snap), rows(want)) is None
 
 
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_streams_read_single_files_and_folders(spark, scratch, source, layout):
+    landing = source
+    if layout == "folder":
+        landing = f"{scratch}/landing"
+        for table in ("yellow_trips", "green_trips"):
+            spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{landing}/{table}.parquet")
+        spark.read.parquet(f"{source}/zone_lookup.parquet").write.parquet(f"{landing}/zone_lookup.parquet")
+    fact = fact_rows(raw_trips(spark, source))
+    assert stream_jobs.stream_load(spark, landing).count() == fact.count()
+    assert stream_jobs.stream_revenue_by_day(spark, landing).agg({"trips_count": "sum"}).first()[0] == fact.count()
+    assert stream_jobs.stream_hourly_pickups(spark, landing).agg({"pickups": "sum"}).first()[0] == fact.count()
+    assert {r.total_rows for r in stream_jobs.stream_quality(spark, landing).collect()} == {fact.count()}
+    staged = {r.fleet: r.rows_staged for r in stream_jobs.stream_ingest_fleet_files(spark, landing).collect()}
+    assert staged == {f: spark.read.parquet(f"{source}/{f}_trips.parquet").count() for f in ("yellow", "green")}
+
+
 def test_retried_batch_is_harmless(spark, scratch, source):
     raw = raw_trips(spark, source)
     first = raw.where("pickup_datetime < TIMESTAMP_NTZ '2024-04-01 00:00:00'")
