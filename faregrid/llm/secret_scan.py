@@ -35,11 +35,9 @@ ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_=-"
 
 def known_secrets(text: Column) -> Column:
     """Spans of all known forms, by start, then in the order of ``KNOWN``."""
-    kinds = [
-        F.filter(find_spans(text, pattern, kind, rank, group), lambda s, least=least: F.char_length(s["value"]) >= least)
-        for rank, (kind, pattern, group, least) in enumerate(KNOWN)
-    ]
-    return by_start(F.concat(*kinds))
+    found = F.concat(*(find_spans(text, pattern, kind, rank, group) for rank, (kind, pattern, group, _) in enumerate(KNOWN)))
+    least = F.array(*(F.lit(size) for *_, size in KNOWN))
+    return by_start(F.filter(found, lambda s: F.char_length(s["value"]) >= F.get(least, s["rank"])))
 
 
 def by_start(spans: Column) -> Column:
@@ -99,7 +97,7 @@ def log_ratio(value: Column, model: list[float]) -> Column:
     return total / (F.char_length(value) - 1)
 
 
-def find_secrets(docs: DataFrame, model: list[float], text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, model: list[float], text_col: str = "text", threshold: float = 0.0) -> DataFrame:
     """Every row as ``doc``, with the spans of ``known`` secrets and of ``all`` secrets, by start."""
     text = F.coalesce(F.col("doc").getField(text_col), F.lit(""))
     tokens = F.filter(find_spans(text, TOKEN, "random", len(KNOWN)), lambda s: log_ratio(s["value"], model) > threshold)

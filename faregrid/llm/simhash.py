@@ -69,12 +69,13 @@ def joining_links(keys: np.ndarray, prints: np.ndarray, distance: int) -> Iterat
     Compares each row with the next, the second next, ... of its run, for all
     runs at once.  A link between rows that are already connected is left out.
     """
+    bits = prints.view(np.uint64)  # of a signed number, numpy would count the bits of its absolute value
     starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     ends = np.repeat(np.r_[starts[1:], len(keys)], np.diff(np.r_[starts, len(keys)]))
     group = np.arange(len(keys))
     first, step = np.arange(len(keys)), 1
     while len(first := first[first + step < ends[first]]):
-        close = np.bitwise_count(prints[first] ^ prints[first + step]) <= distance
+        close = np.bitwise_count(bits[first] ^ bits[first + step]) <= distance
         near = first[close]
         for i in near[group[near] != group[near + step]].tolist():
             a, b = group[i], group[i + step]
