@@ -1,46 +1,2 @@
 """Column expressions shared by every job: code tables, calendar parts,
 trip durations, per-trip ratios and the row guards the reports apply."""
-
-from faregrid.functions.codes import (
-    PAYMENT_TYPES,
-    RATE_CODES,
-    UNKNOWN_LABEL,
-    VENDORS,
-    decode,
-)
-from faregrid.functions.measures import (
-    duration_minutes,
-    fare_per_mile,
-    is_timed,
-    revenue_per_hour,
-    speed_mph,
-    trip_seconds,
-)
-from faregrid.functions.time import (
-    day_of_week,
-    hour_start,
-    month_start,
-    trip_month,
-    truncate_to_second,
-    week_start_sunday,
-)
-
-__all__ = [
-    "PAYMENT_TYPES",
-    "RATE_CODES",
-    "UNKNOWN_LABEL",
-    "VENDORS",
-    "decode",
-    "day_of_week",
-    "duration_minutes",
-    "fare_per_mile",
-    "hour_start",
-    "is_timed",
-    "month_start",
-    "revenue_per_hour",
-    "speed_mph",
-    "trip_month",
-    "trip_seconds",
-    "truncate_to_second",
-    "week_start_sunday",
-]

@@ -1,12 +1,9 @@
-"""Code tables of the trip records and a decoder that keeps the work in the JVM."""
+"""Code tables of the trip records and the SQL that decodes them."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Label given to any code that a table does not list, and to a missing code.
 UNKNOWN_LABEL = "Unknown"
 
@@ -38,24 +35,10 @@ RATE_CODES: dict[int, str] = {
 
 
 def decode_sql(code: str, table: Mapping[int, str], default: str = UNKNOWN_LABEL) -> str:
-    """The same mapping as ``decode``, as a SQL CASE expression over column ``code``."""
+    """The label of column ``code``, ``default`` for other codes and NULL, as a SQL CASE expression."""
 
     def quote(text: str) -> str:
         return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
     whens = " ".join(f"WHEN {key} THEN {quote(label)}" for key, label in table.items())
     return f"CASE {code} {whens} ELSE {quote(default)} END"
-
-
-def decode(code: Column, table: Mapping[int, str], default: str = UNKNOWN_LABEL) -> Column:
-    """Map an integer code column to its label, ``default`` for other codes and NULL.
-
-    Built as one CASE expression so it stays inside whole-stage codegen.
-    """
-    expr = None
-    for key, label in table.items():
-        cond = code == F.lit(key)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    if expr is None:
-        return F.lit(default)
-    return expr.otherwise(F.lit(default))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faregrid.operators.conform import day_range
 from faregrid.sources.tables import append_table
 
 # Columns of the metrics summary table.
@@ -31,10 +32,18 @@ def latest_loaded_date(fact: DataFrame) -> dt.date | None:
     return fact.agg(F.max("pickup_date")).first()[0]
 
 
-def latest_source_date(raw: DataFrame) -> dt.date | None:
-    """The latest pickup date among all raw records, None when there are none."""
-    latest = raw.agg(F.max("pickup_datetime")).first()[0]
-    return None if latest is None else latest.date()
+def latest_source_date(raw: DataFrame, since: dt.date | None = None) -> dt.date | None:
+    """The latest pickup date among all raw records, None when there are none.
+
+    Records from ``since`` on are looked at first: that filter reaches the scan
+    and skips older row groups.  Only if there are none, all are read.
+    """
+    newer = [] if since is None else [raw.where(day_range("pickup_datetime", since))]
+    for records in (*newer, raw):
+        latest = records.agg(F.max("pickup_datetime")).first()[0]
+        if latest is not None:
+            return latest.date()
+    return None
 
 
 def window_metrics(
@@ -55,7 +64,7 @@ def window_metrics(
         raise ValueError("n_days must not be negative")
     spark = fact.sparkSession
     start = latest_loaded_date(fact)
-    source_end = latest_source_date(raw)
+    source_end = latest_source_date(raw, start)
     if start is None or source_end is None:
         return spark.createDataFrame([], METRICS_SCHEMA)
     end = min(start + dt.timedelta(days=n_days), source_end)

@@ -20,6 +20,7 @@ from faregrid.operators.rules import (
     graded_rules,
     rule_counts,
 )
+from faregrid.plans.metrics import latest_loaded_date, latest_source_date
 from faregrid.sources.tables import append_table
 
 # Columns of the quality log.
@@ -75,20 +76,21 @@ def freshness_lag(raw: DataFrame, fact: DataFrame, checked_at: dt.datetime | Non
 
     lag = latest raw pickup date (no floor) minus latest fact pickup date:
     OK up to 1 day, WARNING up to 7, FAIL beyond.  No row when either side is
-    empty.  The latest fact date is a scalar subquery, so both maxima are
-    computed on the executors and only one row leaves them.
+    empty.
     """
-    loaded = fact.agg(F.max("pickup_date")).scalar()
-    lag = F.datediff(F.col("source_date"), loaded)
-    row = raw.agg(F.to_date(F.max("pickup_datetime")).alias("source_date")).select(
+    loaded = latest_loaded_date(fact)
+    source = latest_source_date(raw, loaded)
+    if loaded is None or source is None:
+        return fact.sparkSession.createDataFrame([], LOG_SCHEMA)
+    days = (source - loaded).days
+    return fact.sparkSession.range(1).select(
         _checked_at(checked_at),
         F.lit(FRESHNESS_CHECK).alias("check_name"),
         F.lit(1).cast("bigint").alias("total_rows"),
-        lag.cast("bigint").alias("failed_rows"),
-        lag.cast("double").alias("fail_ratio"),
-        F.when(lag <= 1, F.lit("OK")).when(lag <= 7, F.lit("WARNING")).otherwise(F.lit("FAIL")).alias("status"),
+        F.lit(days).cast("bigint").alias("failed_rows"),
+        F.lit(float(days)).alias("fail_ratio"),
+        F.lit("OK" if days <= 1 else "WARNING" if days <= 7 else "FAIL").alias("status"),
     )
-    return row.where(F.col("failed_rows").isNotNull())
 
 
 def log_results(rows: DataFrame, log_path: str) -> None:

@@ -1,44 +1,2 @@
 """Readers and writers: fleet trip files, the zone lookup, the fact table,
 append-only logs and caller-chosen sample or staging tables."""
-
-from faregrid.sources.fleets import (
-    FLEET_SCHEMAS,
-    FLEETS,
-    GREEN_SCHEMA,
-    YELLOW_SCHEMA,
-    read_fleet,
-    read_fleets,
-    table_path,
-)
-from faregrid.sources.jdbc import append_rows, read_days, replace_rows
-from faregrid.sources.tables import (
-    append_table,
-    read_fact,
-    read_table,
-    replace_table,
-    work_dir,
-    write_days,
-)
-from faregrid.sources.zones import ZONE_COLUMNS, read_zone_csv, read_zone_table
-
-__all__ = [
-    "FLEETS",
-    "FLEET_SCHEMAS",
-    "GREEN_SCHEMA",
-    "YELLOW_SCHEMA",
-    "ZONE_COLUMNS",
-    "append_rows",
-    "append_table",
-    "read_fact",
-    "read_fleet",
-    "read_days",
-    "read_fleets",
-    "read_table",
-    "read_zone_csv",
-    "read_zone_table",
-    "replace_rows",
-    "replace_table",
-    "table_path",
-    "work_dir",
-    "write_days",
-]
