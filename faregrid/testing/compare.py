@@ -10,7 +10,10 @@ import duckdb
 import pandas as pd
 
 
-def duckdb_tables(source_dir: str, tables: Sequence[str] = ("yellow_trips", "green_trips", "zone_lookup")):
+TABLES = ("yellow_trips", "green_trips", "zone_lookup", "landed_trips")
+
+
+def duckdb_tables(source_dir: str, tables: Sequence[str] = TABLES):
     """A DuckDB connection with one view per Parquet table of ``source_dir``."""
     con = duckdb.connect()
     for t in tables:

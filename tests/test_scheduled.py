@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faregrid.__main__ import main
 from faregrid.functions.measures import trip_seconds
 from faregrid.operators.conform import fact_rows
-from faregrid.plans import loading, metrics, quality
+from faregrid.plans import jobs, landings, loading, metrics, quality
 from faregrid.sources.tables import read_fact
 from tests.trips import raw_df, trip
 
@@ -66,3 +66,14 @@ def test_trip_seconds_ignore_the_session_time_zone(spark):
         assert row.select(trip_seconds()).first()[0] == 1200
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_quarantined_and_clean_rows_are_the_fact_rows(spark, scratch, data_dir):
+    fact = jobs.fact(spark, f"{data_dir}/odd")
+    landings.split_by_rules(fact, f"{scratch}/bad", f"{scratch}/clean")
+    bad, clean = spark.read.parquet(f"{scratch}/bad"), spark.read.parquet(f"{scratch}/clean")
+    both = bad.drop("failed_rules").unionByName(clean)
+    assert both.count() == fact.count() and both.exceptAll(fact).isEmpty()
+    named = {r[0]: r[1] for r in bad.select(F.explode("failed_rules").alias("rule")).groupBy("rule").count().collect()}
+    failed = {r.check_name: r.failed_rows for r in quality.quality_checks(fact).collect() if r.failed_rows}
+    assert named == failed
