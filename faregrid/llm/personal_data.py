@@ -112,10 +112,10 @@ def fit_selector(
         .select("row.positive", *(f"row.c.{name}" for name in FEATURES), F.xxhash64("row.c.span.value", "row.c.span.start").alias("place"))
         .orderBy("place", *FEATURES, "positive")
         .limit(max_candidates)
-        .toPandas()
+        .collect()
     )
-    rows = {f"c.{name}": sample[name].to_numpy(float) for name in FEATURES}
-    positive = sample["positive"].to_numpy(bool)
+    rows = {f"c.{name}": np.array([row[name] for row in sample], float) for name in FEATURES}
+    positive = np.array([row["positive"] for row in sample], bool)
     held_out = np.arange(len(sample)) % 3 == 2
     trees = fit({k: v[~held_out] for k, v in rows.items()}, positive[~held_out])
     scores = trees.scores(rows, len(sample))

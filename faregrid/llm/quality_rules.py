@@ -219,8 +219,8 @@ def fit_rules(
     """
     chosen = (
         labels.where("quality IN (0, 1)")
-        .select(F.col(id_col).alias("labelled_id"), F.col("quality").cast("int").alias("quality_label"))
-        .dropDuplicates(["labelled_id"])
+        .groupBy(F.col(id_col).alias("labelled_id"))
+        .agg(F.min("quality").cast("int").alias("quality_label"))
         .orderBy(F.xxhash64("labelled_id"), "labelled_id")
         .limit(max_labelled)
     )

@@ -137,10 +137,12 @@ def near_duplicates(
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates stays, the one with the smallest id."""
-    names = docs.columns
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").select(*names)
+    """One document of each group of near-duplicates stays, the one with the smallest id.
+
+    Documents without an id stay too: nothing names them, so none can be told to go.
+    """
+    gone = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("gone_id"))
+    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
 
 
 def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:

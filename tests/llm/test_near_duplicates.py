@@ -78,6 +78,8 @@ def test_groups_of_odd_documents(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 7, 8]
     assert near_duplicates(docs.where("false")).count() == 0
+    nameless = docs.unionByName(spark.createDataFrame([("f", t, None, "c") for t in ("a b c", None, "quite new")], SCHEMA))
+    assert sorted(r["doc_id"] or -1 for r in keep_one_each(nameless).collect()) == [-1, -1, -1, 1, 3, 7, 8]
 
 
 def test_mixture_meets_targets(spark):
