@@ -2,7 +2,7 @@
 
 import pytest
 
-from faregrid.plans import jobs, landings
+from faregrid.plans import earnings, jobs, landings
 from faregrid.plans.reference_sql import reference_sql
 from faregrid.streaming import jobs as stream_jobs
 from faregrid.testing.compare import compare_rows, duckdb_tables
@@ -63,6 +63,8 @@ JOBS = {
     "revenue_restatement": landings.revenue_restatement,
     "watermark_losses": landings.watermark_losses,
     "coverage_gaps": landings.coverage_gaps,
+    "price_elasticity": earnings.borough_elasticities,
+    "zone_earning_potential": earnings.zone_potentials,
 }
 
 
