@@ -98,16 +98,23 @@ def with_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def fit_selector(
-    docs: DataFrame, text_col: str = "text", precision: float = 0.97, max_candidates: int = 20_000
+    docs: DataFrame,
+    text_col: str = "text",
+    precision: float = 0.97,
+    max_candidates: int = 20_000,
+    sample_documents: int = 100_000,
 ) -> Selector:
     """Fit trees and thresholds on at most ``max_candidates`` candidates, chosen by a hash of their text.
 
-    Every third one is held out to calibrate the thresholds.
+    They come from a random sample of about ``sample_documents`` documents, so
+    the fit costs the same for any larger corpus.  Every third candidate is
+    held out to calibrate the thresholds.
     """
+    sampled = docs.sample(sample_documents / max(docs.count(), sample_documents), seed=0)
     overlap = "exists(strict, o -> c.span.start < o.end AND o.start < c.span.end)"
     labelled = F.expr(f"transform(loose, c -> named_struct('c', c, 'positive', {overlap}))")
     sample = (
-        with_spans(docs, text_col)
+        with_spans(sampled, text_col)
         .select(F.explode(labelled).alias("row"))
         .select("row.positive", *(f"row.c.{name}" for name in FEATURES), F.xxhash64("row.c.span.value", "row.c.span.start").alias("place"))
         .orderBy("place", *FEATURES, "positive")
