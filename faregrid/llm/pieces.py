@@ -1,8 +1,10 @@
 """SentencePiece encoding and decoding: unigram Viterbi over a double-array trie.
 
-Pieces with log scores come from a vocabulary file.  A text's best
-segmentation is the one with the highest sum of scores; characters that no
-piece holds fall back to one piece per UTF-8 byte.  Blanks are written as the
+Pieces come from a vocabulary file.  A text's best segmentation is the one with
+the highest sum of log scores; characters that no piece holds fall back to one
+piece per UTF-8 byte.  The scores in files of merged pairs are ranks, which
+have no meaning as a sum, so ``log_scores`` derives them from a corpus: the log
+share of each piece among all pieces that the file's own merges cut it into.  Blanks are written as the
 marker U+2581, one marker is put before the text, and decoding undoes both, so
 a text comes back exactly (a U+2581 in the text itself comes back as a blank).
 
@@ -13,8 +15,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +36,11 @@ WORDS = re.compile(rb" *[^ ]+| +")
 UNKNOWN_PENALTY = 10.0
 
 
+def words_of(text: bytes) -> list[bytes]:
+    """The words of a text, each with the blanks before it."""
+    return WORDS.findall(b" " + text.replace(MARKER, b" ")) if text else []
+
+
 @dataclass
 class DoubleArray:
     """A trie in two arrays: from state s, byte c leads to t = base[s] + c if check[t] == s."""
@@ -94,12 +103,17 @@ class Unigram:
         if any(b" " in text.lstrip(b" ") for text in held):
             raise ValueError("pieces that hold a marker after other characters are not supported")
         self.trie = DoubleArray.build(held)
-        self.scores = np.array([score for _, score in pieces])
-        self.unknown = min(self.scores[i] for i in held.values()) - UNKNOWN_PENALTY
+        self.held = np.fromiter(held.values(), np.int64)
         self.byte_ids = byte_ids.astype(np.int32)
         self.texts = [text for text, _ in pieces]
         for byte, i in enumerate(byte_ids.tolist()):
             self.texts[i] = bytes([byte])
+        self.use(np.array([score for _, score in pieces]))
+
+    def use(self, scores: np.ndarray) -> None:
+        """Encode with these log scores from now on."""
+        self.scores = scores
+        self.unknown = scores[self.held].min() - UNKNOWN_PENALTY
         self.words = WordIds(self.segment)
 
     @classmethod
@@ -117,6 +131,14 @@ class Unigram:
                 byte_ids[int(model.id_to_piece(i)[3:5], 16)] = i
         return cls(pieces, byte_ids)
 
+    @classmethod
+    @lru_cache(maxsize=1)
+    def scored(cls, model_file: str, scores: bytes) -> Unigram:
+        """The pieces of a model file with other log scores (64-bit floats by id)."""
+        model = copy(cls.load(model_file))
+        model.use(np.frombuffer(scores))
+        return model
+
     def matches(self, text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(start, length, piece) of every piece found in ``text``, and of unknown characters (piece -1).
 
@@ -186,8 +208,7 @@ class Unigram:
         """(all ids, number of ids per text)."""
         found = [(np.empty(0, np.int32), np.empty(0, np.int64))]
         for a in range(0, len(texts), 500):  # the words of a few texts at a time fit in memory
-            some = texts[a : a + 500]
-            found.append(self.words.texts([WORDS.findall(b" " + t.replace(MARKER, b" ")) if t else [] for t in some]))
+            found.append(self.words.texts([words_of(text) for text in texts[a : a + 500]]))
         return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -195,11 +216,45 @@ class Unigram:
         return b"".join(map(self.texts.__getitem__, ids.tolist()))[1:]
 
 
-def encode_column(text: str | Column, model_file: str) -> Column:
-    """Piece ids of each text, as an array of ints."""
+def log_scores(docs: DataFrame, model_file: str, text_col: str = "text") -> bytes:
+    """Log scores of the pieces of a model file (64-bit floats by id), from their counts over all texts.
+
+    A piece that never occurs counts as half a one.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from sentencepiece import SentencePieceProcessor
+
+        model = SentencePieceProcessor(model_file=model_file)
+
+        def merge(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            ids = model.encode([word[1:].decode() for word in words], num_threads=1)  # the model puts one blank before
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+            return np.arange(len(words)), np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths
+
+        merged, counts = WordIds(merge), np.zeros(model.get_piece_size(), np.int64)
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            for a in range(0, len(texts), 500):
+                ids, _ = merged.texts([words_of(text) for text in texts[a : a + 500]])
+                counts += np.bincount(ids, minlength=len(counts))
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["piece", "n"])
+
+    from sentencepiece import SentencePieceProcessor
+
+    counts = np.full(SentencePieceProcessor(model_file=model_file).get_piece_size(), 0.5)
+    counted = docs.select(utf8(text_col).alias("text")).mapInArrow(count, "piece long, n long")
+    for piece, n in counted.groupBy("piece").agg(F.sum("n")).collect():  # one row per piece at most
+        counts[piece] = n
+    return np.log(counts / counts.sum()).tobytes()
+
+
+def encode_column(text: str | Column, model_file: str, scores: bytes | None = None) -> Column:
+    """Piece ids of each text, as an array of ints; without ``scores``, those of the model file count."""
 
     def apply(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = Unigram.load(model_file)
+        model = Unigram.scored(model_file, scores) if scores else Unigram.load(model_file)
         for batch in texts:
             ids, counts = model.encode(batch.to_pylist())
             yield pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)), pa.array(ids))
@@ -220,15 +275,17 @@ def decode_column(ids: str | Column, model_file: str) -> Column:
 
 
 def with_piece_ids(docs: DataFrame, model_file: str, text_col: str = "text", out: str = "piece_ids") -> DataFrame:
-    """The documents with the piece ids of their texts as column ``out``."""
-    return docs.withColumn(out, encode_column(text_col, model_file))
+    """The documents with the piece ids of their texts as column ``out``, by log scores from the same texts."""
+    return docs.withColumn(out, encode_column(text_col, model_file, log_scores(docs, model_file, text_col)))
 
 
 def piece_round_trip(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
     """Piece ids of every document and whether decoding them gives its text again."""
     model_file = model_file or tokenizer_file("piece_bpe_32k.model")
     text = F.replace(F.coalesce("text", F.lit("")), F.lit(MARKER.decode()), F.lit(" "))
-    encoded = documents(spark, source_dir).select("doc_id", text.alias("text"), encode_column("text", model_file).alias("piece_ids"))
+    docs = documents(spark, source_dir)
+    piece_ids = encode_column("text", model_file, log_scores(docs, model_file))
+    encoded = docs.select("doc_id", text.alias("text"), piece_ids.alias("piece_ids"))
     return encoded.select(
         "doc_id",
         F.size("piece_ids").alias("n_pieces"),

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import zstandard
 
-from faregrid.llm.pieces import Unigram, decode_column, encode_column
+from faregrid.llm.pieces import Unigram, decode_column, encode_column, with_piece_ids
 from faregrid.llm.token_files import ByteLevelWords, TokenFile, read_token_files, write_token_files
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -63,6 +63,16 @@ def test_pieces_round_trip(spark):
     assert all(r["back"] == (r["text"] or "") for r in rows)
 
 
+def test_common_words_stay_whole(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    texts = ["they belong together", "these things belong to other people", "people who belong", None, ""] * 20
+    docs = spark.createDataFrame([("x", t, i) for i, t in enumerate(texts)], SCHEMA)
+    library = SentencePieceProcessor(model_file=PIECES)
+    for row in with_piece_ids(docs, PIECES).collect():
+        assert row["piece_ids"] == library.encode(row["text"] or "")
+
+
 def test_token_files_round_trip(spark, scratch):
     texts = [*odd_texts(300), None]
     docs = spark.createDataFrame([("x", t, 3 * i - 50) for i, t in enumerate(texts)], SCHEMA)
