@@ -128,9 +128,9 @@ def compile_template(label: str, template: str) -> Automaton:
 
 @cache
 def standard_templates() -> tuple[Automaton, ...]:
-    """The templates that come with this package, one file per label."""
+    """The templates that come with this package: ``label.txt``, further wordings ``label+wording.txt``."""
     files = sorted(resources.files(__package__).joinpath("templates").iterdir(), key=lambda file: file.name)
-    return tuple(compile_template(file.name.removesuffix(".txt"), file.read_text()) for file in files)
+    return tuple(compile_template(file.name.removesuffix(".txt").split("+")[0], file.read_text()) for file in files)
 
 
 def places(padded: bytes, phrase: bytes) -> list[int]:

@@ -115,6 +115,21 @@ def test_license_templates():
     assert scan("cc by cc-by CC_BY ccby")[1:4] == (3, 0, 4)
 
 
+def test_license_lines_have_labels():
+    lines = {
+        "Released under the MIT License.": "mit",
+        "This software is licensed under the MIT License": "mit",
+        "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl",
+    }
+    for line, label in lines.items():
+        *_, matches, score = licenses.scan(line.encode(), licenses.PHRASES, licenses.standard_templates())
+        assert label in {match[0] for match in matches} and score == 1.0, line
+    assert licenses.scan(b"All rights reserved.", licenses.PHRASES, licenses.standard_templates())[4] == ["reserved"]
+    assert not licenses.scan(b"not under the MIT License", licenses.PHRASES, licenses.standard_templates())[5]
+
+
 def test_template_automaton_takes_every_wording():
     template = licenses.compile_template("t", 'one <<beginOptional>>two <<var;name="v";match=".{1,2}">><<endOptional>> three four')
     accepted = {"one three four", "one two x three four", "one two x y three four"}
