@@ -7,8 +7,8 @@ every text that holds it.  An anchor is kept with its place; two texts are
 alike as far as their anchors match in the same arrangement: an equal anchor
 counts if its shift between the texts is also that of a neighbouring match.
 
-A text shorter than k bytes has one anchor, the hash of the whole text.  Null
-and empty texts have none; two of them are fully alike.
+A short text may have no closed syncmer; its one anchor is then the hash of the
+whole text.  Null and empty texts have none; two of them are fully alike.
 """
 
 from __future__ import annotations
@@ -65,13 +65,15 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 def anchors(text: bytes, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray]:
     """(places, hashes) of the closed syncmers of a text, in order; hashes are 32-bit."""
-    if len(text) < k:
-        whole = window_hashes(BYTES[np.frombuffer(text, np.uint8)], len(text)) if text else np.empty(0, np.uint64)
+    codes, places = BYTES[np.frombuffer(text, np.uint8)], np.empty(0, np.int64)
+    if len(text) >= k:
+        inner = window_hashes(codes, s)
+        span = k - s + 1
+        lowest = window_minima(inner, span)
+        places = np.flatnonzero((lowest == inner[: len(lowest)]) | (lowest == inner[span - 1 :]))
+    if not len(places):
+        whole = window_hashes(codes, len(text)) if text else np.empty(0, np.uint64)
         return np.zeros(len(whole), np.int64), (whole >> np.uint64(32)).astype(np.uint32)
-    inner = window_hashes(BYTES[np.frombuffer(text, np.uint8)], s)
-    span = k - s + 1
-    lowest = window_minima(inner, span)
-    places = np.flatnonzero((lowest == inner[: len(lowest)]) | (lowest == inner[span - 1 :]))
     # inner hashes at both edges and in the middle stand for the k-mer
     parts = [inner[places + shift] for shift in (*range(0, k - s, s), k - s)]
     mixed = parts[0]
