@@ -4,8 +4,9 @@ Strict patterns with checks (Luhn digits, address parts) find the well-formed
 cases.  Loose generators propose further spans, which may overlap: anything
 around an ``@``, any long run of digits and separators.  Boosted trees judge
 each candidate by its form and by what stands before it.  They learn from the
-corpus itself: a candidate that holds or lies in a well-formed span of the
-sample is positive, any other negative.  Per generator, the lowest score that
+corpus itself: well-formed spans rewritten so that the strict patterns miss
+them, each in its real context, are positive; candidates that touch no
+well-formed span are negative.  Per generator, the lowest score that
 reaches the wanted precision on held-out candidates selects redactions; if
 none does, that generator adds nothing.
 
@@ -15,6 +16,7 @@ Null texts count as empty and stay null.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,6 +61,14 @@ LOOSE = (
     ("address", r"(?:\G|(?<![^\s@,;<>()]))[^\s@,;<>()]++@[^\s@,;<>()]++", "@"),
     ("number", r"[+(]?[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+", ""),
 )
+#: How well-formed spans ``s`` are written elsewhere: kind, generator that proposes the other form, the form as SQL.
+REWRITTEN = (
+    ("phone", "number", "substr(s.value, 2)"),
+    ("phone", "number", "regexp_replace(s.value, '^[+][0-9]+[ .-]*', '')"),
+    ("phone", "number", "regexp_replace(substr(s.value, 2), '[^0-9]+', '.')"),
+    ("card", "number", "regexp_replace(regexp_replace(s.value, '[^0-9]', ''), '([0-9]{4})(?=[0-9])', '$1.')"),
+    ("email", "address", "concat(translate(substring_index(s.value, '@', 1), 'aeiou', 'äéíöü'), '@', substring_index(s.value, '@', -1))"),
+)
 #: What the trees may ask about a candidate ``s``, as SQL.
 FEATURES = {
     "size": "char_length(s.value)",
@@ -97,6 +107,35 @@ def with_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
+def whole_match(pattern: str) -> Callable[[Column], Column]:
+    """Whether the whole value of a span matches."""
+    return lambda span: span["value"].rlike(f"^(?:{pattern})$")
+
+
+def examples(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Labelled candidates (value, positive, features) to learn from."""
+    generators = {kind: (len(STRICT) + i, pattern) for i, (kind, pattern, _) in enumerate(LOOSE)}
+    rewritten = []
+    for kind, generator, form in REWRITTEN:
+        rank, pattern = generators[generator]
+        spans = F.expr(
+            f"""transform(filter(strict, s -> s.kind = '{kind}'), s -> named_struct(
+                'rank', {rank}, 'start', s.start, 'end', s.end, 'kind', '{generator}', 'value', {form}, 'before', s.before))"""
+        )
+        rewritten.append(F.filter(spans, whole_match(pattern)))
+    features = ", ".join(f"'{name}', double({sql})" for name, sql in FEATURES.items())
+    touches = "exists(strict, o -> c.span.start < o.end AND o.start < c.span.end)"
+    rows = with_spans(docs, text_col).select("strict", "loose", F.concat(*rewritten).alias("rewritten"))
+    labelled = F.expr(
+        f"""concat(
+            transform(rewritten, s -> named_struct('c', named_struct('span', s, {features}), 'positive', true)),
+            transform(filter(loose, c -> NOT {touches}), c -> named_struct('c', c, 'positive', false)))"""
+    )
+    return rows.select(F.explode(labelled).alias("row")).select(
+        "row.c.span.value", "row.positive", *(f"row.c.{name}" for name in FEATURES)
+    )
+
+
 def fit_selector(
     docs: DataFrame,
     text_col: str = "text",
@@ -111,12 +150,9 @@ def fit_selector(
     held out to calibrate the thresholds.
     """
     sampled = docs.sample(sample_documents / max(docs.count(), sample_documents), seed=0)
-    overlap = "exists(strict, o -> c.span.start < o.end AND o.start < c.span.end)"
-    labelled = F.expr(f"transform(loose, c -> named_struct('c', c, 'positive', {overlap}))")
     sample = (
-        with_spans(sampled, text_col)
-        .select(F.explode(labelled).alias("row"))
-        .select("row.positive", *(f"row.c.{name}" for name in FEATURES), F.xxhash64("row.c.span.value", "row.c.span.start").alias("place"))
+        examples(sampled, text_col)
+        .withColumn("place", F.xxhash64("value"))
         .orderBy("place", *FEATURES, "positive")
         .limit(max_candidates)
         .collect()

@@ -88,6 +88,25 @@ def test_redaction_keeps_everything_else(spark):
     assert found == {0: "mail [email] now, or [phone].", 1: None, 2: "", 3: "nothing here", 4: "é [ip]é [email]"}
 
 
+def contacts(count: int) -> list[str]:
+    """Made-up texts with numbers and addresses, and with order numbers that are no personal data."""
+    rnd = random.Random(7)
+
+    def digits(size: int) -> str:
+        return "".join(rnd.choice("123456789") for _ in range(size))
+
+    return [
+        f"call +{digits(1)} ({digits(3)}) {digits(3)}-{digits(4)} or write to {rnd.choice('abc')}nna.{digits(3)}@example.org about order x{digits(8)} now"
+        for _ in range(count)
+    ]
+
+
+def test_numbers_that_patterns_miss_are_redacted(spark):
+    docs = table(spark, [*contacts(300), "call (017) 555-7713 about order x55577130 now"])
+    clean = personal_data.redact(docs, personal_data.fit_selector(docs)).where("doc_id = 300").first()["text"]
+    assert clean == "call [number] about order x55577130 now"
+
+
 def test_boosted_trees_in_sql_score_as_in_python(spark):
     import numpy as np
 
