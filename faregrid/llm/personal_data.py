@@ -7,8 +7,9 @@ each candidate by its form and by what stands before it.  They learn from the
 corpus itself: well-formed spans rewritten so that the strict patterns miss
 them, each in its real context, are positive; candidates that touch no
 well-formed span are negative.  Per generator, the lowest score that
-reaches the wanted precision on held-out candidates selects redactions; if
-none does, that generator adds nothing.
+reaches the wanted precision on the held-out candidates of all documents
+selects redactions; if none does, that generator adds nothing.  However often
+a candidate is repeated, it counts once.
 
 Texts are only touched by Spark expressions; the trees become one as well.
 Null texts count as empty and stay null.
@@ -143,33 +144,50 @@ def fit_selector(
     max_candidates: int = 20_000,
     sample_documents: int = 100_000,
 ) -> Selector:
-    """Fit trees and thresholds on at most ``max_candidates`` candidates, chosen by a hash of their text.
+    """Fit trees on a bounded sample and their thresholds on all documents.
 
-    They come from a random sample of about ``sample_documents`` documents, so
-    the fit costs the same for any larger corpus.  Every third candidate is
-    held out to calibrate the thresholds.
+    The trees see at most ``max_candidates`` different candidates, chosen by a
+    hash of their text, from about ``sample_documents`` random documents.  A
+    third of all different candidates is held out for the thresholds; of those
+    only counts per score leave the executors.
     """
     sampled = docs.sample(sample_documents / max(docs.count(), sample_documents), seed=0)
+    place, held_out = F.xxhash64("value"), F.expr("pmod(xxhash64(value), 3) = 2")
     sample = (
         examples(sampled, text_col)
-        .withColumn("place", F.xxhash64("value"))
-        .orderBy("place", *FEATURES, "positive")
+        .where(~held_out)
+        .groupBy(place.alias("place"), "positive", "generator")
+        .agg(F.min(F.struct(*(name for name in FEATURES if name != "generator"))).alias("form"))
+        .select("place", "positive", "generator", "form.*")
+        .orderBy("place", "positive", *FEATURES)
         .limit(max_candidates)
         .collect()
     )
     rows = {f"c.{name}": np.array([row[name] for row in sample], float) for name in FEATURES}
-    positive = np.array([row["positive"] for row in sample], bool)
-    held_out = np.arange(len(sample)) % 3 == 2
-    trees = fit({k: v[~held_out] for k, v in rows.items()}, positive[~held_out])
-    scores = trees.scores(rows, len(sample))
+    trees = fit(rows, np.array([row["positive"] for row in sample], bool))
+    # in hundredths, rounded down; a candidate in several contexts counts by its least favourable score
+    score = F.floor(F.expr(f"100 * ({trees.sql()})"))
+    counts = (
+        examples(docs, text_col)
+        .where(held_out)
+        .select("positive", "generator", place.alias("place"), F.struct(*FEATURES).alias("c"))
+        .select("positive", "generator", "place", score.alias("score"))
+        .groupBy("positive", "generator", "place")
+        .agg(F.expr("IF(positive, min(score), max(score))").alias("score"))
+        .groupBy("generator", "score")
+        .agg(F.count_if("positive").alias("right"), F.count("*").alias("n"))
+        .orderBy(F.desc("score"))
+        .collect()
+    )
     thresholds = []
     for i in range(len(LOOSE)):
-        chosen = held_out & (rows["c.generator"] == len(STRICT) + i)
-        order = np.argsort(-scores[chosen], kind="stable")
-        score, right = scores[chosen][order], np.cumsum(positive[chosen][order])
-        last_of_ties = np.r_[score[1:] != score[:-1], True][: len(score)]
-        good = np.flatnonzero(last_of_ties & (right >= precision * np.arange(1, len(score) + 1)))
-        thresholds.append(float(score[good[-1]]) if len(good) else float("inf"))
+        least, right, n = float("inf"), 0, 0
+        for row in counts:
+            if row["generator"] == len(STRICT) + i:
+                right, n = right + row["right"], n + row["n"]
+                if right >= precision * n:
+                    least = row["score"] / 100
+        thresholds.append(least)
     return Selector(trees, tuple(thresholds))
 
 

@@ -107,6 +107,12 @@ def test_numbers_that_patterns_miss_are_redacted(spark):
     assert clean == "call [number] about order x55577130 now"
 
 
+def test_copies_do_not_change_the_selector(spark):
+    texts = contacts(200)
+    once, often = table(spark, texts), table(spark, [*texts, *texts[:1] * 400])
+    assert personal_data.fit_selector(once) == personal_data.fit_selector(often)
+
+
 def test_boosted_trees_in_sql_score_as_in_python(spark):
     import numpy as np
 
