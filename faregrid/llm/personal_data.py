@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid.llm.boosting import BoostedTrees, fit
-from faregrid.llm.spans import apart_from, find_spans, listed
+from faregrid.llm.spans import find_spans, listed, not_within
 from faregrid.llm.texts import documents
 
 #: Well-formed kinds: kind, pattern, a character in every match, check of the span ``s`` as SQL.  A match may start where the last one ended
@@ -59,8 +59,12 @@ STRICT = (
 )
 #: Generators of candidates: kind, pattern, a character in every match.
 LOOSE = (
-    ("address", r"(?:\G|(?<![^\s@,;<>()]))[^\s@,;<>()]++@[^\s@,;<>()]++", "@"),
-    ("number", r"[+(]?[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+", ""),
+    (
+        "address",
+        r"""(?:\G|(?<![^\s@,;:<>()\[\]="|]))[^\s@,;:<>()\[\]="|]++@(?:\[[0-9A-Fa-f:.]++\]|[\p{L}\p{M}\p{N}_-]++(?:\.[\p{L}\p{M}\p{N}_-]++)*+)""",
+        "@",
+    ),
+    ("number", r"(?:\+|\((?=[0-9]{1,5}\)))?[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+", ""),
 )
 #: How well-formed spans ``s`` are written elsewhere: kind, generator that proposes the other form, the form as SQL.
 REWRITTEN = (
@@ -194,8 +198,8 @@ def fit_selector(
 def find_personal_data(docs: DataFrame, selector: Selector, text_col: str = "text") -> DataFrame:
     """Every row as ``doc``, with its well-formed spans (``strict``) and those with selected candidates (``all``).
 
-    Both are ordered by kind, then by start.  A candidate that touches a span
-    found before it adds nothing.
+    Both are ordered by kind, then by start.  A candidate that lies within a
+    span found before it adds nothing; one that reaches beyond stands beside it.
     """
     rows = with_spans(docs, text_col)
     spans = F.col("strict")
@@ -203,7 +207,7 @@ def find_personal_data(docs: DataFrame, selector: Selector, text_col: str = "tex
         if threshold < float("inf"):
             chosen = f"c.generator = {len(STRICT) + i} AND {selector.trees.sql()} >= {threshold!r}D"
             added = F.expr(f"transform(filter(loose, c -> {chosen}), c -> c.span)")
-            rows = rows.withColumn(f"added{i}", apart_from(added, spans))
+            rows = rows.withColumn(f"added{i}", not_within(added, spans))
             spans = F.concat(spans, f"added{i}")
     return rows.select("doc", "strict", spans.alias("all"))
 

@@ -53,3 +53,10 @@ def apart_from(spans: Column, others: Column) -> Column:
     return F.filter(
         spans, lambda s: ~F.exists(others, lambda o: (s["start"] < o["end"]) & (o["start"] < s["end"]))
     )
+
+
+def not_within(spans: Column, others: Column) -> Column:
+    """The spans that none of the others covers whole."""
+    return F.filter(
+        spans, lambda s: ~F.exists(others, lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]))
+    )

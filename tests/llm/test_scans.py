@@ -113,6 +113,12 @@ def test_copies_do_not_change_the_selector(spark):
     assert personal_data.fit_selector(once) == personal_data.fit_selector(often)
 
 
+def test_whole_address_is_redacted(spark):
+    docs = table(spark, [*contacts(300), "mail jürgen.müller@example.com, or (bo@example.org)."])
+    clean = personal_data.redact(docs, personal_data.fit_selector(docs)).where("doc_id = 300").first()["text"]
+    assert clean == "mail [address], or ([email])."
+
+
 def test_boosted_trees_in_sql_score_as_in_python(spark):
     import numpy as np
 
