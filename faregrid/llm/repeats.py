@@ -18,7 +18,8 @@ times its size, so places are sorted only where a repeat is possible:
 All sorting and grouping is done by Spark's external sort, and each task reads
 its sorted rows as a stream, so a very common passage needs no more memory
 than a rare one.  Null texts count as empty; texts shorter than ``length``
-stay as they are.
+stay as they are.  Rows equal in id and text are one document and give one row;
+different texts under one id are documents of their own, in the texts' order.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,13 +119,30 @@ def covered_bytes(size: int, places: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, number): each different row once; ``number`` tells the texts of one id apart."""
+    again = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    if again.isEmpty():
+        return docs.withColumn("number", F.lit(0))
+    shared = docs.join(again, "doc_id", "left_semi").distinct()
+    return (
+        docs.join(again, "doc_id", "left_anti")
+        .withColumn("number", F.lit(0))
+        .unionByName(shared.withColumn("number", F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))))
+    )
+
+
 def repeated_places(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
-    """(texts, places): packed texts by ``doc_id`` and the places of strings that stood before."""
+    """(texts, places): packed texts by ``doc_id`` and ``number``, and the places of strings that stood before.
+
+    On the way a place carries the number above its lowest 40 bits, which also
+    puts the texts of one id in order.
+    """
     pack = per_text(lambda text: zstandard.compress(text, 3), T.BinaryType())
-    texts = docs.select("doc_id", pack("text").alias("packed"))
-    listed = docs.select("doc_id", F.explode(per_text(lambda text: runs(text, length), RUNS)("text")).alias("run"))
+    texts = docs.select("doc_id", "number", pack("text").alias("packed"))
+    listed = docs.select("doc_id", "number", F.explode(per_text(lambda text: runs(text, length), RUNS)("text")).alias("run"))
     by_anchor = (
-        listed.select("run.anchor", "run.whole", "doc_id", "run.place")
+        listed.select("run.anchor", "run.whole", "doc_id", F.expr("run.place + shiftleft(bigint(number), 40)").alias("place"))
         .repartition("anchor")
         .sortWithinPartitions("anchor", "whole", "doc_id", "place")
     )
@@ -141,17 +159,18 @@ def repeated_places(docs: DataFrame, length: int = LENGTH) -> tuple[DataFrame, D
             rows.append(list(zip(hashes[starts].view(np.int64).tolist(), starts.tolist(), strict=True)))
         return pa.array(rows, pa.list_(pa.struct([("hash", pa.int64()), ("start", pa.int64())])))
 
-    still_open = sorted_out.where("NOT copy").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    opened = texts.join(still_open, "doc_id").select(
-        "doc_id", F.explode(F.arrow_udf(open_strings, strings)("packed", "places")).alias("string")
+    own_place = ("doc_id", "int(shiftright(place, 40)) AS number", f"place & {2**40 - 1} AS place")
+    still_open = sorted_out.where("NOT copy").selectExpr(*own_place).groupBy("doc_id", "number").agg(F.collect_list("place").alias("places"))
+    opened = texts.join(still_open, ["doc_id", "number"]).select(
+        "doc_id", "number", F.explode(F.arrow_udf(open_strings, strings)("packed", "places")).alias("string")
     )
     later = (
-        opened.select("string.hash", "doc_id", "string.start")
+        opened.select("string.hash", "doc_id", F.expr("string.start + shiftleft(bigint(number), 32)").alias("start"))
         .repartition("hash")
         .sortWithinPartitions("hash", "doc_id", "start")
         .mapInArrow(later_ones, "doc_id long, place long")
     )
-    return texts, sorted_out.where("copy").select("doc_id", "place").unionByName(later)
+    return texts, sorted_out.where("copy").select("doc_id", "place").unionByName(later).selectExpr(*own_place)
 
 
 CLEANED = T.StructType(
@@ -166,7 +185,7 @@ CLEANED = T.StructType(
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """Per document (id, n_bytes, n_removed, n_spans, kept): ``kept`` are the remaining bytes of its text."""
-    texts, places = repeated_places(docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text")), length)
+    texts, places = repeated_places(numbered(docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))), length)
 
     def clean(packed: pa.Array, places: pa.Array) -> pa.Array:
         rows = []
@@ -177,8 +196,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             rows.append((len(text), int(gone.sum()), spans, text[~gone].tobytes()))
         return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    found = places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    cleaned = texts.join(found, "doc_id", "left").select("doc_id", F.arrow_udf(clean, CLEANED)("packed", "places").alias("c"))
+    found = places.groupBy("doc_id", "number").agg(F.collect_list("place").alias("places"))
+    cleaned = texts.join(found, ["doc_id", "number"], "left").select("doc_id", F.arrow_udf(clean, CLEANED)("packed", "places").alias("c"))
     return cleaned.select(F.col("doc_id").alias(id_col), "c.*")
 
 

@@ -50,5 +50,16 @@ def test_removes_what_the_definition_removes(spark):
     assert found(spark, texts) == plain(texts, 100)
 
 
+def test_repeated_rows_are_one_document(spark):
+    rnd = random.Random(8)
+    a, b, c = ("".join(rnd.choice("abcdefgh ") for _ in range(400)) for _ in range(3))
+    first, second = sorted([a + b, b + c])
+    rows = [(4, a + b), (4, b + c), (4, a + b), (9, c + a), (9, c + a), (2, c[:150]), (11, a)]
+    want = plain({0: c[:150], 1: first, 2: second, 3: c + a, 4: a}, 100)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [(r["doc_id"], r["n_removed"], hashlib.sha256(r["kept"]).hexdigest()) for r in remove_repeats(docs).collect()]
+    assert sorted(got) == sorted((i, want[n][1], want[n][3]) for n, i in enumerate([2, 4, 4, 9, 11]))
+
+
 def test_empty_table(spark):
     assert found(spark, {}) == {}
