@@ -17,7 +17,7 @@ import re
 from collections.abc import Iterator
 from copy import copy
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import cache, cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faregrid.llm.texts import documents, tokenizer_file, utf8
-from faregrid.llm.word_ids import WordIds
+from faregrid.llm.word_ids import WordIds, in_groups
 
 MARKER = "▁".encode()
 #: A run of blanks and the letters after it; pieces never reach into the next one.
 WORDS = re.compile(rb" *[^ ]+| +")
 #: What an unknown character scores below the lowest piece.
 UNKNOWN_PENALTY = 10.0
+#: Different words whose pieces a Python worker remembers; 100,000 take about 20 MB.
+WORDS_HELD = 300_000
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -102,8 +104,7 @@ class Unigram:
         held = {text: i for i, (text, _) in reversed(list(enumerate(pieces))) if text}
         if any(b" " in text.lstrip(b" ") for text in held):
             raise ValueError("pieces that hold a marker after other characters are not supported")
-        self.trie = DoubleArray.build(held)
-        self.held = np.fromiter(held.values(), np.int64)
+        self.held = held
         self.byte_ids = byte_ids.astype(np.int32)
         self.texts = [text for text, _ in pieces]
         for byte, i in enumerate(byte_ids.tolist()):
@@ -113,8 +114,13 @@ class Unigram:
     def use(self, scores: np.ndarray) -> None:
         """Encode with these log scores from now on."""
         self.scores = scores
-        self.unknown = scores[self.held].min() - UNKNOWN_PENALTY
-        self.words = WordIds(self.segment)
+        self.unknown = scores[list(self.held.values())].min() - UNKNOWN_PENALTY
+        self.words = WordIds(self.segment, WORDS_HELD)
+
+    @cached_property
+    def trie(self) -> DoubleArray:
+        """The pieces as a trie; only encoding needs it."""
+        return DoubleArray.build(self.held)
 
     @classmethod
     @cache
@@ -135,7 +141,9 @@ class Unigram:
     @lru_cache(maxsize=1)
     def scored(cls, model_file: str, scores: bytes) -> Unigram:
         """The pieces of a model file with other log scores (64-bit floats by id)."""
-        model = copy(cls.load(model_file))
+        original = cls.load(model_file)
+        trie, model = original.trie, copy(original)
+        model.trie = trie  # built once, whatever the scores
         model.use(np.frombuffer(scores))
         return model
 
@@ -207,8 +215,8 @@ class Unigram:
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """(all ids, number of ids per text)."""
         found = [(np.empty(0, np.int32), np.empty(0, np.int64))]
-        for a in range(0, len(texts), 500):  # the words of a few texts at a time fit in memory
-            found.append(self.words.texts([words_of(text) for text in texts[a : a + 500]]))
+        for some in in_groups(texts):
+            found.append(self.words.texts([words_of(text) for text in some]))
         return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
     def decode(self, ids: np.ndarray) -> bytes:
@@ -232,11 +240,10 @@ def log_scores(docs: DataFrame, model_file: str, text_col: str = "text") -> byte
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             return np.arange(len(words)), np.fromiter(chain.from_iterable(ids), np.int32, int(lengths.sum())), lengths
 
-        merged, counts = WordIds(merge), np.zeros(model.get_piece_size(), np.int64)
+        merged, counts = WordIds(merge, WORDS_HELD), np.zeros(model.get_piece_size(), np.int64)
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for a in range(0, len(texts), 500):
-                ids, _ = merged.texts([words_of(text) for text in texts[a : a + 500]])
+            for texts in in_groups(batch.column(0).to_pylist()):
+                ids, _ = merged.texts([words_of(text) for text in texts])
                 counts += np.bincount(ids, minlength=len(counts))
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["piece", "n"])
@@ -274,6 +281,25 @@ def decode_column(ids: str | Column, model_file: str) -> Column:
     return decoded.cast("string")
 
 
+def round_trip_column(text: str | Column, model_file: str, scores: bytes) -> Column:
+    """Piece ids of each text, and whether decoding them gives the text again (with markers as blanks)."""
+
+    def apply(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = Unigram.scored(model_file, scores)
+        for batch in texts:
+            plain = batch.to_pylist()
+            ids, counts = model.encode(plain)
+            ends = np.r_[0, np.cumsum(counts)]
+            restored = [
+                model.decode(ids[a:b]) == text.replace(MARKER, b" ")
+                for a, b, text in zip(ends[:-1].tolist(), ends[1:].tolist(), plain, strict=True)
+            ]
+            lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))
+            yield pa.StructArray.from_arrays([lists, pa.array(restored, pa.bool_())], ["piece_ids", "restored"])
+
+    return F.arrow_udf(apply, "struct<piece_ids: array<int>, restored: boolean>")(utf8(text))
+
+
 def with_piece_ids(docs: DataFrame, model_file: str, text_col: str = "text", out: str = "piece_ids") -> DataFrame:
     """The documents with the piece ids of their texts as column ``out``, by log scores from the same texts."""
     return docs.withColumn(out, encode_column(text_col, model_file, log_scores(docs, model_file, text_col)))
@@ -282,13 +308,6 @@ def with_piece_ids(docs: DataFrame, model_file: str, text_col: str = "text", out
 def piece_round_trip(spark: SparkSession, source_dir: str, model_file: str | None = None) -> DataFrame:
     """Piece ids of every document and whether decoding them gives its text again."""
     model_file = model_file or tokenizer_file("piece_bpe_32k.model")
-    text = F.replace(F.coalesce("text", F.lit("")), F.lit(MARKER.decode()), F.lit(" "))
     docs = documents(spark, source_dir)
-    piece_ids = encode_column("text", model_file, log_scores(docs, model_file))
-    encoded = docs.select("doc_id", text.alias("text"), piece_ids.alias("piece_ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("piece_ids").alias("n_pieces"),
-        "piece_ids",
-        (decode_column("piece_ids", model_file) == F.col("text")).alias("restored"),
-    )
+    coded = docs.select("doc_id", round_trip_column("text", model_file, log_scores(docs, model_file)).alias("coded"))
+    return coded.select("doc_id", F.size("coded.piece_ids").alias("n_pieces"), "coded.piece_ids", "coded.restored")

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faregrid.llm.texts import documents, tokenizer_file
-from faregrid.llm.word_ids import WordIds
+from faregrid.llm.word_ids import WordIds, in_groups
 from faregrid.sources.tables import work_dir
 
 SKIPPABLE, SEEK_TABLE, SEEK_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -57,12 +57,14 @@ class ByteLevelWords:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
-        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        for token, i in vocabulary.items():
-            self.sizes[i] = len(token)  # one character stands for one byte
-        self.words = WordIds(self.encode_words)
+        bytes_of = {i: len(token) for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        special = self.tokenizer.get_added_tokens_decoder()  # their names in a text become their ids
+        if any(set(token.content) & set(BLANKS) or token.lstrip or token.rstrip for token in special.values()):
+            raise ValueError("special tokens that reach over white space are not supported")
+        bytes_of |= {i: len(token.content.encode()) for i, token in special.items()}
+        self.sizes = np.zeros(max(bytes_of) + 1, np.int64)
+        self.sizes[list(bytes_of)] = list(bytes_of.values())
+        self.words = WordIds(self.encode_words, limit=800_000)
 
     @classmethod
     @cache
@@ -86,8 +88,7 @@ class ByteLevelWords:
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """The ids of each text, the same as the tokenizer gives for the whole text."""
-        for a in range(0, len(texts), 500):  # the words of a few texts at a time fit in memory
-            some = texts[a : a + 500]
+        for some in in_groups(texts):
             ids, counts = self.words.texts([(CUTS if NOT_PLAIN.search(t) else PLAIN_CUTS).findall(t) for t in some])
             yield from np.split(ids, np.cumsum(counts)[:-1])
 

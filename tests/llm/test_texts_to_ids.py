@@ -7,9 +7,18 @@ import zlib
 import numpy as np
 import pytest
 import zstandard
-
-from faregrid.llm.pieces import Unigram, decode_column, encode_column, with_piece_ids
+from tokenizers import Tokenizer
+
+from faregrid.llm.pieces import (
+    Unigram,
+    decode_column,
+    encode_column,
+    log_scores,
+    round_trip_column,
+    with_piece_ids,
+)
 from faregrid.llm.token_files import ByteLevelWords, TokenFile, read_token_files, write_token_files
+from faregrid.llm.word_ids import WordIds
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -24,9 +33,28 @@ def odd_texts(count: int) -> list[str]:
 
 
 def test_words_give_the_ids_of_the_whole_text():
-    texts, words = odd_texts(1500), ByteLevelWords.load(BYTE_LEVEL)
+    """Compared with a tokenizer of its own, so that no setting can hide a difference."""
+    name = "<|endoftext|>"
+    texts = odd_texts(1500) + [f"x {name} a", f"{name}a", f"a{name}b  {name}  c", f" {name}", f"\n {name}\n", f"a b c {name}{name} d e"]
+    words, tokenizer = ByteLevelWords(BYTE_LEVEL), Tokenizer.from_file(BYTE_LEVEL)
     for text, ids in zip(texts, words.encode(texts), strict=True):
-        assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_forgotten_words_are_encoded_again():
+    rnd = random.Random(9)
+    texts = [[str(rnd.randint(0, 200)) for _ in range(rnd.randint(0, 30))] for _ in range(300)]
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order = np.array(rnd.sample(range(len(words)), len(words)))
+        ids = [[int(words[i])] * (int(words[i]) % 4) for i in order]
+        return order, np.array([x for part in ids for x in part], np.int32), np.array(list(map(len, ids)))
+
+    store = WordIds(encode, limit=40)
+    for a in range(0, len(texts), 7):
+        ids, counts = store.texts(texts[a : a + 7])
+        want = [[int(w) for w in text for _ in range(int(w) % 4)] for text in texts[a : a + 7]]
+        assert (ids.tolist(), counts.tolist()) == ([x for part in want for x in part], list(map(len, want)))
 
 
 def test_viterbi_finds_the_best_segmentation():
@@ -61,6 +89,9 @@ def test_pieces_round_trip(spark):
     rows = docs.withColumn("found", encode_column("text", PIECES)).withColumn("back", decode_column("found", PIECES)).collect()
     assert len(rows) == len(texts)
     assert all(r["back"] == (r["text"] or "") for r in rows)
+    scores = log_scores(docs, PIECES)
+    coded = docs.select(round_trip_column("text", PIECES, scores).alias("a"), encode_column("text", PIECES, scores).alias("b"))
+    assert coded.where("a.restored AND a.piece_ids = b").count() == len(texts)
 
 
 def test_common_words_stay_whole(spark):
@@ -78,7 +109,7 @@ def test_token_files_round_trip(spark, scratch):
     docs = spark.createDataFrame([("x", t, 3 * i - 50) for i, t in enumerate(texts)], SCHEMA)
     write_token_files(docs.repartition(5), f"file://{scratch}/out", BYTE_LEVEL)
     rows = sorted(read_token_files(spark, f"file://{scratch}/out").collect())
-    tokenizer, start = ByteLevelWords.load(BYTE_LEVEL).tokenizer, 0
+    tokenizer, start = Tokenizer.from_file(BYTE_LEVEL), 0
     for i, (row, text) in enumerate(zip(rows, texts, strict=True)):
         want = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         assert (row["doc_id"], row["start"], zlib.crc32(row["ids"])) == (3 * i - 50, start, zlib.crc32(want.tobytes()))
