@@ -8,7 +8,7 @@ and a file only passes on the links that join its members (at most one fewer
 than members), so big groups of copies never turn into all their pairs.
 
 Null and empty texts have no words: their fingerprint is zero and is linked
-like any other.  Ids must be unique; a repeated id repeats its row.
+like any other.  Rows that share an id are linked one by one.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -139,10 +139,16 @@ def near_duplicates(
 def keep_one_each(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates stays, the one with the smallest id.
 
-    Documents without an id stay too: nothing names them, so none can be told to go.
+    Rows are told apart by id and text: different texts with one id are judged
+    one by one, and of equal rows one stays.  Documents without an id stay too:
+    nothing names them, so none can be told to go.
     """
-    gone = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
+    rows = docs.where("doc_id IS NOT NULL").withColumn("__row", F.struct("doc_id", F.xxhash64("text")))
+    first = near_duplicates(rows, "__row").select("component_id").distinct()
+    staying = rows.join(first, F.col("__row") == F.col("component_id"), "left_semi")
+    number = F.row_number().over(Window.partitionBy("__row").orderBy("__row"))
+    named = staying.withColumn("__number", number).where("__number = 1").drop("__row", "__number")
+    return named.unionByName(docs.where("doc_id IS NULL"))
 
 
 def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -82,6 +82,13 @@ def test_groups_of_odd_documents(spark):
     assert sorted(r["doc_id"] or -1 for r in keep_one_each(nameless).collect()) == [-1, -1, -1, 1, 3, 7, 8]
 
 
+def test_rows_with_one_id_are_judged_one_by_one(spark):
+    texts = [(1, "a b c d e"), (2, "a b c d e"), (2, "quite another text"), (2, "quite another text"), (3, "the third")]
+    docs = spark.createDataFrame([("f", text, i, "c") for i, text in texts], SCHEMA)
+    kept = sorted((r["doc_id"], r["text"]) for r in keep_one_each(docs).collect())
+    assert kept == [(1, "a b c d e"), (2, "quite another text"), (3, "the third")]
+
+
 def test_mixture_meets_targets(spark):
     rows = [(i, "x" * 50, "large" if i % 10 else None, i) for i in range(6000)]
     docs = spark.createDataFrame(rows, "copy int, text string, source string, doc_id long")
