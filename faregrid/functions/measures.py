@@ -23,10 +23,8 @@ def trip_seconds(pickup: str = "pickup_datetime", dropoff: str = "dropoff_dateti
 
 
 def is_timed(min_seconds: int = MIN_TIMED_SECONDS) -> Column:
-    """A trip whose dropoff follows its pickup by at least ``min_seconds``."""
-    return (F.col("dropoff_datetime") > F.col("pickup_datetime")) & (
-        trip_seconds() >= F.lit(min_seconds)
-    )
+    """A trip whose dropoff follows its pickup by at least ``min_seconds`` (1 or more)."""
+    return trip_seconds() >= F.lit(min_seconds)
 
 
 def _hours() -> Column:

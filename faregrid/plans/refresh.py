@@ -7,41 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from faregrid.plans import jobs, migration, reports
 from faregrid.sources.tables import read_fact, replace_table, work_dir, write_days
 
-#: Reports over the fact table alone.
-FACT_REPORTS = (
-    reports.revenue_by_week,
-    reports.revenue_by_month,
-    reports.tip_ratio_by_payment,
-    reports.rate_heatmap,
-    reports.rate_by_fleet,
-    reports.fare_per_mile_by_fleet,
-    reports.rate_by_day_type,
-    reports.rate_by_hour,
-    reports.price_demand_by_hour,
-    migration.fleet_migration,
-)
-#: Reports that also name zones.
+#: Reports over the fact table alone, and those that also name zones.
+FACT_REPORTS = (reports.revenue_by_week, reports.revenue_by_month, reports.tip_ratio_by_payment, migration.fleet_migration)
 ZONE_REPORTS = (
     reports.revenue_by_day_zone,
-    reports.top_hour_zone_rate,
-    reports.top_zone_fare_per_mile,
-    reports.top_zones_by_rate,
-    reports.price_demand_by_borough_hour,
     reports.speed_by_hour_borough,
     reports.duration_percentiles,
     reports.demand_profile,
 )
+#: Reports on revenue per hour share one computation, those on the fare per mile another.
+RATE_REPORTS = (reports.rate_heatmap, reports.rate_by_fleet, reports.rate_by_day_type, reports.rate_by_hour)
+ZONE_RATE_REPORTS = (reports.top_hour_zone_rate, reports.top_zones_by_rate)
+MILE_REPORTS = (reports.fare_per_mile_by_fleet, reports.price_demand_by_hour)
+ZONE_MILE_REPORTS = (reports.top_zone_fare_per_mile, reports.price_demand_by_borough_hour)
 
 
 def refresh_reports(fact: DataFrame, zones: DataFrame, target: str) -> DataFrame:
     """Replace the table ``target``/<report> of every report; returns (report, rows_written).
 
-    ``fact`` should be a stored table: it is read once per report, and rows
+    ``fact`` should be a stored table: it is read several times, and rows
     that land in between must not make the reports disagree.
     """
     spark = fact.sparkSession
+    rates, miles = reports.shared_rates(fact, zones), reports.shared_fares_per_mile(fact, zones)
     built = {report.__name__: report(fact) for report in FACT_REPORTS}
     built |= {report.__name__: report(fact, zones) for report in ZONE_REPORTS}
+    built |= {report.__name__: report(fact, shared=rates) for report in RATE_REPORTS}
+    built |= {report.__name__: report(fact, zones, shared=rates) for report in ZONE_RATE_REPORTS}
+    built |= {report.__name__: report(fact, shared=miles) for report in MILE_REPORTS}
+    built |= {report.__name__: report(fact, zones, shared=miles) for report in ZONE_MILE_REPORTS}
     written = []
     for name, rows in built.items():
         replace_table(rows, f"{target}/{name}")

@@ -24,6 +24,9 @@ for output whose order means nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +42,13 @@ from faregrid.functions.time import day_of_week, month_start, week_start_sunday
 from faregrid.operators.lookup import with_both_zones, with_pickup_zone, with_zone_attrs
 from faregrid.operators.quantiles import (
     DEFAULT_APPROX_ACCURACY,
+    Grouping,
     approx_grouped_percentiles,
     grouped_percentiles,
+    percentiles_per_grouping,
 )
 from faregrid.operators.topk import top_k, top_k_per_group
+from faregrid.sources.tables import replace_table, work_dir
 
 
 def _count(name: str) -> Column:
@@ -61,6 +67,13 @@ def _with_hour(df: DataFrame) -> DataFrame:
     return df.withColumn("pickup_hour", F.hour("pickup_datetime"))
 
 
+def _with_day(df: DataFrame) -> DataFrame:
+    day = day_of_week("pickup_datetime")
+    return df.withColumns(
+        {"day_of_week": day, "day_type": F.when(day.isin(6, 7), F.lit("weekend")).otherwise(F.lit("weekday"))}
+    )
+
+
 def _timed(fact: DataFrame) -> DataFrame:
     return fact.where(is_timed())
 
@@ -69,6 +82,10 @@ def _min_distance(fact: DataFrame, miles: float = 0.1) -> DataFrame:
     return fact.where(F.col("trip_distance") >= miles)
 
 
+def _is_priced() -> Column:
+    return (F.col("trip_distance") >= 0.1) & (F.col("trip_distance") < 100) & (F.col("fare_amount") > 0)
+
+
 # --- revenue ---------------------------------------------------------------
 
 
@@ -171,11 +188,55 @@ def passenger_count_profile(fact: DataFrame) -> DataFrame:
 # --- earnings per hour and per mile ---------------------------------------
 
 
+@dataclass(frozen=True)
+class SharedMedians:
+    """Medians and row counts of one measure for several groupings, computed together and stored.
+
+    Reports on the measure take them as ``shared`` and then read no trips.
+    """
+
+    table: DataFrame
+    groupings: Sequence[Grouping]
+
+    @classmethod
+    def of(cls, rows: DataFrame, value: Column, groupings: Sequence[Grouping]) -> SharedMedians:
+        medians = percentiles_per_grouping(rows, groupings, value, {"median": 0.5}, [_count("rows")])
+        path = work_dir(rows.sparkSession, "shared-medians")
+        replace_table(medians, path)
+        return cls(rows.sparkSession.read.schema(medians.schema).parquet(path), groupings)
+
+    def per(self, keys: list[str], median: str, count: str) -> DataFrame:
+        number = [list(grouping.keys) for grouping in self.groupings].index(keys)
+        return self.table.where(F.col("grouping") == number).select(
+            *keys, F.col("rows").alias(count), F.col("median").alias(median)
+        )
+
+
+def shared_rates(fact: DataFrame, zones: DataFrame) -> SharedMedians:
+    """Median revenue per hour of timed trips, for all reports on it."""
+    keys = [
+        ["pickup_hour", "pickup_zone"], ["pickup_zone"], ["day_of_week", "pickup_hour"],
+        ["taxi_type"], ["taxi_type", "day_type"], ["pickup_hour"],
+    ]
+    rows = _with_day(_with_hour(with_pickup_zone(_timed(fact), zones, ["zone"])))
+    return SharedMedians.of(rows, revenue_per_hour(), [Grouping(k) for k in keys])
+
+
+def shared_fares_per_mile(fact: DataFrame, zones: DataFrame) -> SharedMedians:
+    """Median fare per mile of trips of at least 0.1 miles, for all reports on it."""
+    rows = _with_hour(with_pickup_zone(_min_distance(fact), zones))
+    keys = [["taxi_type", "pickup_zone"], ["taxi_type"], ["pickup_hour"]]
+    priced = Grouping(["pickup_borough", "pickup_hour"], where=_is_priced())
+    return SharedMedians.of(rows, fare_per_mile(), [*(Grouping(k) for k in keys), priced])
+
+
 def _median(
     rows: DataFrame, keys: list[str], value: Column, median: str, count: str,
-    extra: list[Column] | None = None, approx: bool = False,
+    extra: list[Column] | None = None, approx: bool = False, shared: SharedMedians | None = None,
 ) -> DataFrame:
     """Exact (or, with ``approx``, sketched) median of ``value`` with a row count per group."""
+    if shared:
+        return shared.per(keys, median, count)
     aggs = [_count(count), *(extra or [])]
     if approx:
         return approx_grouped_percentiles(rows, keys, value, {median: 0.5}, aggs)
@@ -183,23 +244,23 @@ def _median(
 
 
 def top_hour_zone_rate(
-    fact: DataFrame, zones: DataFrame, k: int = 50, *, approx: bool = False,
+    fact: DataFrame, zones: DataFrame, k: int = 50, *, approx: bool = False, shared: SharedMedians | None = None,
 ) -> DataFrame:
     """The k pickup hour and zone pairs with the highest median revenue per hour (timed trips)."""
     rows = _with_hour(with_pickup_zone(_timed(fact), zones, ["zone"]))
     out = _median(rows, ["pickup_hour", "pickup_zone"], revenue_per_hour(),
-                  "median_revenue_per_hour", "trips_count", approx=approx)
+                  "median_revenue_per_hour", "trips_count", approx=approx, shared=shared)
     out = out.select("pickup_hour", "pickup_zone", "median_revenue_per_hour", "trips_count")
     return top_k(out, [F.desc("median_revenue_per_hour"), F.asc("pickup_hour"), F.asc("pickup_zone")], k)
 
 
 def top_zone_fare_per_mile(
-    fact: DataFrame, zones: DataFrame, k: int = 20, *, approx: bool = False,
+    fact: DataFrame, zones: DataFrame, k: int = 20, *, approx: bool = False, shared: SharedMedians | None = None,
 ) -> DataFrame:
     """The k fleet and pickup zone pairs with the highest median fare per mile (>= 0.1 mi)."""
     rows = with_pickup_zone(_min_distance(fact), zones, ["zone"])
     out = _median(rows, ["taxi_type", "pickup_zone"], fare_per_mile(),
-                  "median_revenue_per_mile", "trips_count", approx=approx)
+                  "median_revenue_per_mile", "trips_count", approx=approx, shared=shared)
     out = out.select("taxi_type", "pickup_zone", "median_revenue_per_mile", "trips_count")
     return top_k(out, [F.desc("median_revenue_per_mile"), F.asc("taxi_type"), F.asc("pickup_zone")], k)
 
@@ -225,57 +286,53 @@ def tip_ratio_by_payment(
 
 def top_zones_by_rate(
     fact: DataFrame, zones: DataFrame, k: int = 5, min_trips: int = 1000,
-    *, approx: bool = False,
+    *, approx: bool = False, shared: SharedMedians | None = None,
 ) -> DataFrame:
     """The k pickup zones with more than ``min_trips`` timed trips and the highest median rate."""
     rows = with_pickup_zone(_timed(fact), zones, ["zone"])
     out = _median(rows, ["pickup_zone"], revenue_per_hour(),
-                  "median_revenue_per_hour", "trips_count", approx=approx)
+                  "median_revenue_per_hour", "trips_count", approx=approx, shared=shared)
     out = out.where(F.col("trips_count") > min_trips).select(
         "pickup_zone", "median_revenue_per_hour", "trips_count"
     )
     return top_k(out, [F.desc("median_revenue_per_hour"), F.asc("pickup_zone")], k)
 
 
-def rate_heatmap(fact: DataFrame, *, approx: bool = False) -> DataFrame:
+def rate_heatmap(fact: DataFrame, *, approx: bool = False, shared: SharedMedians | None = None) -> DataFrame:
     """Median revenue per hour per weekday (Monday = 1) and pickup hour, timed trips."""
-    rows = _with_hour(_timed(fact)).withColumn("day_of_week", day_of_week("pickup_datetime"))
+    rows = _with_day(_with_hour(_timed(fact)))
     out = _median(rows, ["day_of_week", "pickup_hour"], revenue_per_hour(),
-                  "median_hourly_rate", "total_trips", approx=approx)
+                  "median_hourly_rate", "total_trips", approx=approx, shared=shared)
     return out.select("day_of_week", "pickup_hour", "median_hourly_rate", "total_trips").orderBy(
         "day_of_week", "pickup_hour"
     )
 
 
-def rate_by_fleet(fact: DataFrame, *, approx: bool = False) -> DataFrame:
+def rate_by_fleet(fact: DataFrame, *, approx: bool = False, shared: SharedMedians | None = None) -> DataFrame:
     """Median revenue per hour per fleet, over every timed trip of the fleet."""
     out = _median(_timed(fact), ["taxi_type"], revenue_per_hour(),
-                  "median_revenue_per_hour", "trips_count", approx=approx)
+                  "median_revenue_per_hour", "trips_count", approx=approx, shared=shared)
     return out.select("taxi_type", "median_revenue_per_hour", "trips_count")
 
 
-def fare_per_mile_by_fleet(fact: DataFrame, *, approx: bool = False) -> DataFrame:
+def fare_per_mile_by_fleet(fact: DataFrame, *, approx: bool = False, shared: SharedMedians | None = None) -> DataFrame:
     """Median fare per mile per fleet for trips of at least 0.1 miles."""
     out = _median(_min_distance(fact), ["taxi_type"], fare_per_mile(),
-                  "median_revenue_per_mile", "trips_count", approx=approx)
+                  "median_revenue_per_mile", "trips_count", approx=approx, shared=shared)
     return out.select("taxi_type", "median_revenue_per_mile", "trips_count")
 
 
-def rate_by_day_type(fact: DataFrame, *, approx: bool = False) -> DataFrame:
+def rate_by_day_type(fact: DataFrame, *, approx: bool = False, shared: SharedMedians | None = None) -> DataFrame:
     """Median revenue per hour per fleet on weekdays against weekends (Saturday, Sunday)."""
-    rows = _timed(fact).withColumn(
-        "day_type",
-        F.when(day_of_week("pickup_datetime").isin(6, 7), F.lit("weekend")).otherwise(F.lit("weekday")),
-    )
-    out = _median(rows, ["taxi_type", "day_type"], revenue_per_hour(),
-                  "median_revenue_per_hour", "trips_count", approx=approx)
+    out = _median(_with_day(_timed(fact)), ["taxi_type", "day_type"], revenue_per_hour(),
+                  "median_revenue_per_hour", "trips_count", approx=approx, shared=shared)
     return out.select("taxi_type", "day_type", "median_revenue_per_hour", "trips_count")
 
 
-def rate_by_hour(fact: DataFrame, *, approx: bool = False) -> DataFrame:
+def rate_by_hour(fact: DataFrame, *, approx: bool = False, shared: SharedMedians | None = None) -> DataFrame:
     """Median revenue per hour per pickup hour of the day, timed trips."""
     out = _median(_with_hour(_timed(fact)), ["pickup_hour"], revenue_per_hour(),
-                  "median_revenue_per_hour", "trips_count", approx=approx)
+                  "median_revenue_per_hour", "trips_count", approx=approx, shared=shared)
     return out.select("pickup_hour", "median_revenue_per_hour", "trips_count").orderBy("pickup_hour")
 
 
@@ -294,26 +351,23 @@ def zone_month_rate_trend(
 # --- price beside demand ---------------------------------------------------
 
 
-def price_demand_by_hour(fact: DataFrame, *, approx: bool = False) -> DataFrame:
+def price_demand_by_hour(fact: DataFrame, *, approx: bool = False, shared: SharedMedians | None = None) -> DataFrame:
     """Pickups and median fare per mile per pickup hour (>= 0.1 mi); no elasticity fit."""
     out = _median(_with_hour(_min_distance(fact)), ["pickup_hour"], fare_per_mile(),
-                  "median_price_per_mile", "pickup_count", approx=approx)
+                  "median_price_per_mile", "pickup_count", approx=approx, shared=shared)
     return out.select("pickup_hour", "pickup_count", "median_price_per_mile").orderBy("pickup_hour")
 
 
 def price_demand_by_borough_hour(
-    fact: DataFrame, zones: DataFrame, *, approx: bool = False,
+    fact: DataFrame, zones: DataFrame, *, approx: bool = False, shared: SharedMedians | None = None,
 ) -> DataFrame:
     """Pickups and median fare per mile per pickup borough and hour.
 
     Keeps 0.1 <= distance < 100 and fare > 0.
     """
-    rows = fact.where(
-        (F.col("trip_distance") >= 0.1) & (F.col("trip_distance") < 100) & (F.col("fare_amount") > 0)
-    )
-    rows = _with_hour(with_pickup_zone(rows, zones, ["borough"]))
+    rows = _with_hour(with_pickup_zone(fact.where(_is_priced()), zones, ["borough"]))
     out = _median(rows, ["pickup_borough", "pickup_hour"], fare_per_mile(),
-                  "median_price_per_mile", "pickup_count", approx=approx)
+                  "median_price_per_mile", "pickup_count", approx=approx, shared=shared)
     return out.select("pickup_borough", "pickup_hour", "pickup_count", "median_price_per_mile").orderBy(
         "pickup_borough", "pickup_hour"
     )
@@ -509,7 +563,7 @@ def approx_duration_percentiles(
 
 def approx_rate_heatmap(fact: DataFrame, accuracy: int = DEFAULT_APPROX_ACCURACY) -> DataFrame:
     """Approximate median revenue per hour per weekday and pickup hour, timed trips."""
-    rows = _with_hour(_timed(fact)).withColumn("day_of_week", day_of_week("pickup_datetime"))
+    rows = _with_day(_with_hour(_timed(fact)))
     out = approx_grouped_percentiles(
         rows, ["day_of_week", "pickup_hour"], revenue_per_hour(),
         {"median_hourly_rate": 0.5}, [_count("total_trips")], accuracy,

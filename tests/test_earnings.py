@@ -5,6 +5,8 @@ from statistics import median
 import pytest
 
 from faregrid.plans import earnings, jobs, refresh
+from faregrid.plans.reference_sql import reference_sql
+from faregrid.testing.compare import compare_rows, duckdb_tables
 from faregrid.testing.compare import compare_rows
 
 
@@ -36,3 +38,16 @@ def test_refresh_writes_every_report_and_replaces_it(spark, data_dir, scratch):
         stored = [tuple(r) for r in spark.read.parquet(f"{scratch}/{name}").collect()]
         assert len(stored) == counts[name]
         assert compare_rows(stored, [tuple(r) for r in getattr(jobs, name)(spark, source).collect()]) is None
+
+
+def test_refreshed_reports_equal_their_sql(spark, data_dir, scratch):
+    """Also those that share their medians with others."""
+    source = f"{data_dir}/sf0.001"
+    fact, zones = jobs.fact(spark, source), jobs.zone_dimension(spark, source)
+    tables = duckdb_tables(source)
+    for row in refresh.refresh_reports(fact, zones, scratch).collect():
+        found = spark.read.parquet(f"{scratch}/{row['report']}")
+        want = tables.execute(reference_sql(row["report"]))
+        assert found.columns == [column[0] for column in want.description]
+        diff = compare_rows([tuple(r) for r in found.collect()], want.fetchall())
+        assert diff is None, (row["report"], diff)

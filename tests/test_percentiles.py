@@ -6,7 +6,12 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from faregrid.operators.quantiles import approx_grouped_percentiles, grouped_percentiles
+from faregrid.operators.quantiles import (
+    Grouping,
+    approx_grouped_percentiles,
+    grouped_percentiles,
+    percentiles_per_grouping,
+)
 
 
 def brute(values, p):
@@ -74,3 +79,18 @@ def test_approx_within_rank_bound(spark):
     r = approx_grouped_percentiles(df, ["g"], F.col("x"), {"m": 0.5}).first()
     rank = sum(1 for v in vals if v < r["m"])
     assert abs(rank - 0.5 * len(vals)) <= 0.01 * len(vals)
+
+
+def test_groupings_share_their_passes(spark):
+    """Several groupings at once give what each gives alone; one of them leaves rows out."""
+    rnd = random.Random(11)
+    rows = [(rnd.choice(["a", "b", None]), rnd.randint(1, 3), rnd.choice([rnd.uniform(-1, 9), 2.0, None])) for _ in range(800)]
+    df = spark.createDataFrame(rows, "g string, h int, x double")
+    some = F.col("h") > 1
+    groupings = [Grouping(["g"]), Grouping(["h", "g"]), Grouping(["h"], where=some)]
+    aggs, ps = [F.count(F.lit(1)).alias("n"), F.sum("h").alias("s")], {"m": 0.5, "q": [0.1, 0.9]}
+    together = percentiles_per_grouping(df, groupings, F.col("x"), ps, aggs)
+    for number, grouping in enumerate(groupings):
+        alone = grouped_percentiles(df if number < 2 else df.where(some), grouping.keys, F.col("x"), ps, aggs)
+        found = together.where(F.col("grouping") == number).select(*alone.columns)
+        assert sorted(map(str, found.collect())) == sorted(map(str, alone.collect()))
