@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from faregrid.operators.conform import conform_trips, fact_rows, unify_fleets
 from faregrid.operators.dedupe import duplicate_profile
-from faregrid.plans import loading, metrics, migration, quality, reports
+from faregrid.plans import backfill, loading, metrics, migration, quality, reports
+from faregrid.plans.quality import LOG_SCHEMA
 from faregrid.sources.fleets import FLEET_TABLES, read_fleets, table_path
 from faregrid.sources.tables import read_fact, read_table, work_dir
 from faregrid.sources.zones import read_zone_table
@@ -95,6 +96,13 @@ def catch_up(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_fact(spark, target)
 
 
+def schedule_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load, check and measure every source day on a fresh set of tables; the quality log with the loaded days."""
+    root = work_dir(spark, "backfill")
+    backfill.run_pending_days(spark, raw_trips(spark, source_dir), f"{root}/fact", f"{root}/log", f"{root}/metrics")
+    return read_table(spark, f"{root}/log", backfill.DAY_LOG_SCHEMA).select("loaded_date", *LOG_SCHEMA.fieldNames())
+
+
 # --- reports -------------------------------------------------------------
 
 

@@ -75,24 +75,28 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, FACT_SCHEMA)
 
 
-def write_days(fact_rows: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
-    """Replace, in the table of days at ``path``, every day present in ``fact_rows``.
+def replace_partitions(df: DataFrame, path: str, *columns: str, max_records_per_file: int = 5_000_000) -> None:
+    """Replace, in the table partitioned by ``columns`` at ``path``, every partition present in ``df``.
 
-    Late records put many days into every scan task.  The rows are therefore
-    rebalanced by day first: a small day becomes one file, and Spark splits a
-    busy day over several tasks.
+    Each scan task may hold rows of many partitions.  The rows are therefore
+    rebalanced first: a small partition becomes one file, and Spark splits a
+    large one over several tasks.
     """
     (
-        fact_rows.select(*FACT_SCHEMA.fieldNames())
-        .hint("rebalance", FACT_PARTITION)
+        df.hint("rebalance", *columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(FACT_PARTITION)
+        .partitionBy(*columns)
         .parquet(path)
     )
 
 
+def write_days(fact_rows: DataFrame, path: str) -> None:
+    """Replace, in the table of days at ``path``, every day present in ``fact_rows``."""
+    replace_partitions(fact_rows.select(*FACT_SCHEMA.fieldNames()), path, FACT_PARTITION)
+
+
 def add_days_in_order(fact_rows: DataFrame, path: str) -> None:
     """Add new days to the table of days at ``path``, the earliest first.
 

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from faregrid.operators.conform import FACT_FLOOR, fact_rows
-from faregrid.sources.tables import FACT_SCHEMA, write_days
+from faregrid.sources.tables import FACT_SCHEMA, replace_partitions, write_days
 from faregrid.streaming.landing import raw_stream
 
 STAGED_SCHEMA = T.StructType(
@@ -35,6 +35,13 @@ STAGED_SCHEMA = T.StructType(
 )
 
 
+def staged_days(spark: SparkSession, staging_path: str, schema: T.StructType, days: list[dt.date]) -> DataFrame:
+    """All staged rows of some days, read from these days' folders only."""
+    base = staging_path.rstrip("/")
+    folders = [f"{base}/pickup_date={day.isoformat()}" for day in days]
+    return spark.read.schema(schema).option("basePath", base).parquet(*folders)
+
+
 def rebuild_touched_days(
     batch: DataFrame, batch_id: int, staging_path: str, fact_path: str, floor: dt.date = FACT_FLOOR
 ) -> list[dt.date]:
@@ -44,22 +51,11 @@ def rebuild_touched_days(
     days' staging folders are read back, so a batch costs work in proportion to
     its own size and days, not to the stream's history.
     """
-    spark = batch.sparkSession
     staged = fact_rows(batch, floor).withColumn("batch_id", F.lit(batch_id).cast("long"))
     days = sorted(r[0] for r in staged.select("pickup_date").distinct().collect())
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("pickup_date", "batch_id")
-        .parquet(staging_path)
-    )
+    replace_partitions(staged, staging_path, "pickup_date", "batch_id")
     if days:
-        base = staging_path.rstrip("/")
-        touched = (
-            spark.read.schema(STAGED_SCHEMA)
-            .option("basePath", base)
-            .parquet(*[f"{base}/pickup_date={d.isoformat()}" for d in days])
-        )
+        touched = staged_days(batch.sparkSession, staging_path, STAGED_SCHEMA, days)
         write_days(touched.drop("batch_id"), fact_path)
     return days
 
