@@ -64,7 +64,7 @@ class ByteLevelWords:
         bytes_of |= {i: len(token.content.encode()) for i, token in special.items()}
         self.sizes = np.zeros(max(bytes_of) + 1, np.int64)
         self.sizes[list(bytes_of)] = list(bytes_of.values())
-        self.words = WordIds(self.encode_words, limit=800_000)
+        self.words = WordIds(self.encode_words, limit=1_200_000)
 
     @classmethod
     @cache
