@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from faregrid.llm import mixing
 from faregrid.llm.components import connected_components
@@ -110,3 +111,20 @@ def test_counts_follow_the_poisson_distribution(spark):
         copies = np.r_[copies, np.zeros(4000 - len(copies))]
         assert abs(copies.mean() - mean) < 5 * math.sqrt(mean / 4000)
         assert 0.85 < copies.var() / mean < 1.15
+
+
+def test_copies_invert_the_distribution(spark):
+    """Each document has as many copies as the distribution function, summed up term by term, stays below its number."""
+    docs = spark.createDataFrame([(i, "s") for i in range(300)], "doc_id long, source string")
+    sizes = spark.createDataFrame([("s", 10)], "mix_source string, chars long")
+    targets = spark.createDataFrame([("s", 1.0)], "target_source string, weight double")
+    rates = mixing.repetition_rates(sizes, targets, epochs=2.5)
+    found = {r[0]: r[1] for r in mixing.replicate(docs, rates, seed=7).groupBy("doc.doc_id").count().collect()}
+    numbers = docs.select("doc_id", mixing.uniform(F.lit(7), F.col("doc_id"), F.lit(1))).collect()
+    for doc_id, number in numbers:
+        copies, term, total = 0, math.exp(-2.5), math.exp(-2.5)
+        while total <= number:
+            copies += 1
+            term *= 2.5 / copies
+            total += term
+        assert found.get(doc_id, 0) == copies

@@ -172,3 +172,21 @@ def test_template_automaton_takes_every_wording():
 def test_license_columns_of_odd_rows(spark):
     rows = table(spark, [None, "", "x" * 100_000]).select(licenses.license_column().alias("f")).select("f.*").collect()
     assert [r["n_words"] for r in rows] == [0, 0, 1]
+
+
+def test_phrases_stand_where_a_plain_search_finds_them():
+    """Every word position is compared with every phrase, word by word."""
+    rnd = random.Random(12)
+    pool = ["cc", "by", "all", "rights", "reserved", "general", "public", "license", "é", "by-cc", "CC", "x1y", "\n", "0"]
+    for _ in range(400):
+        text = " ".join(rnd.choices(pool, k=rnd.randint(0, 40)))
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text)
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+        at = [
+            i
+            for phrase in licenses.PHRASES
+            for i in range(len(words))
+            if words[i : i + len(phrase.split())] == phrase.split()
+        ]
+        found = licenses.scan(text.encode(), licenses.PHRASES, ())
+        assert found[:4] == (len(words), len(at), min(at, default=None), max(at, default=None))
