@@ -10,9 +10,10 @@ overwrite, so loading a day twice gives the same table as loading it once.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,27 +60,18 @@ def ingest_fleet_files(
     (``table_fleets`` maps table -> fleet), and appended in one write per
     table: records are kept exactly as they are, repeats included.  Running
     the job again appends the same records again.  Returns the number of
-    records appended per fleet.
+    records appended per fleet, counted while they are written.
     """
     by_table: dict[str, list[str]] = {}
     for path, table in manifest:
         by_table.setdefault(table, []).append(path)
-    counts = []
+    appended: Counter[str] = Counter()
     for table, paths in by_table.items():
-        fleet = table_fleets[table]
-        records = read_fleet(spark, paths, fleet)
+        fleet, written = table_fleets[table], Observation()
+        records = read_fleet(spark, paths, fleet).observe(written, F.count(F.lit(1)).alias("rows_appended"))
         append_table(records, f"{staging_root.rstrip('/')}/{table}")
-        counts.append(
-            records.agg(F.count(F.lit(1)).alias("rows_appended")).select(
-                F.lit(fleet).alias("fleet"), "rows_appended"
-            )
-        )
-    if not counts:
-        return spark.createDataFrame([], "fleet string, rows_appended bigint")
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        appended[fleet] += written.get["rows_appended"]
+    return spark.createDataFrame(list(appended.items()), "fleet string, rows_appended bigint")
 
 
 def raw_from_staging(

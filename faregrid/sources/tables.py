@@ -9,9 +9,11 @@ gives the same table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FACT_PARTITION = "pickup_date"
@@ -75,6 +77,24 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, FACT_SCHEMA)
 
 
+def day_versions(spark: SparkSession, path: str) -> DataFrame:
+    """``pickup_date`` and ``version`` of every day in the table of days at ``path``.
+
+    The version follows from the names, sizes and times of the day's files, so
+    each rewrite of a day changes it.  No file is opened.
+    """
+    try:
+        files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    except AnalysisException as err:
+        if _missing_path(err):
+            return spark.createDataFrame([], f"{FACT_PARTITION} date, version long")
+        raise
+    day = F.regexp_extract("path", f"{FACT_PARTITION}=([0-9-]+)", 1).cast("date")
+    return files.groupBy(day.alias(FACT_PARTITION)).agg(
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("version")
+    )
+
+
 def replace_partitions(df: DataFrame, path: str, *columns: str, max_records_per_file: int = 5_000_000) -> None:
     """Replace, in the table partitioned by ``columns`` at ``path``, every partition present in ``df``.
 
@@ -105,15 +125,26 @@ def add_days_in_order(fact_rows: DataFrame, path: str) -> None:
     the table holds every new day up to its latest one, whole.  A stopped run
     leaves its own folder beside the table; nothing reads it.
     """
-    spark = fact_rows.sparkSession
+    staged = stage_days(fact_rows, path)
+    move_days(fact_rows.sparkSession, staged, lambda day: path)
+
+
+def stage_days(fact_rows: DataFrame, path: str) -> str:
+    """Write all days of ``fact_rows`` to a new folder beside the table at ``path``, out of its readers' sight."""
     staged = f"{path.rstrip('/')}.pending-{uuid.uuid4().hex}"
     write_days(fact_rows, staged)
+    return staged
+
+
+def move_days(spark: SparkSession, staged: str, table_of: Callable[[str], str]) -> None:
+    """Move staged days, the earliest first, each into the table that ``table_of`` names for its date ('2024-01-31')."""
     folder = spark._jvm.org.apache.hadoop.fs.Path
     store = folder(staged).getFileSystem(spark._jsc.hadoopConfiguration())
     names = sorted(entry.getPath().getName() for entry in store.listStatus(folder(staged)) if entry.isDirectory())
-    store.mkdirs(folder(path))
     for name in names:
-        move_day(store, folder(staged, name), folder(path, name))
+        table = table_of(name.partition("=")[2])
+        store.mkdirs(folder(table))
+        move_day(store, folder(staged, name), folder(table, name))
     store.delete(folder(staged), True)
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from faregrid.plans import earnings, jobs, landings
+from faregrid.plans import audits, drift, earnings, jobs, landings
 from faregrid.plans.reference_sql import reference_sql
 from faregrid.streaming import jobs as stream_jobs
 from faregrid.testing.compare import compare_rows, duckdb_tables
@@ -59,6 +59,8 @@ JOBS = {
     "airport_trip_profile": jobs.airport_trip_profile,
     "refund_lines_by_month": jobs.refund_lines_by_month,
     "zone_hour_supply_gap": jobs.zone_hour_supply_gap,
+    "audited_load": audits.audited_load,
+    "source_drift": drift.source_drift,
     "late_arrival_profile": landings.late_arrival_profile,
     "revenue_restatement": landings.revenue_restatement,
     "watermark_losses": landings.watermark_losses,
