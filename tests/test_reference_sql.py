@@ -2,7 +2,7 @@
 
 import pytest
 
-from faregrid.plans import audits, drift, earnings, jobs, landings
+from faregrid.plans import audits, drift, earnings, jobs, landings, waiting
 from faregrid.plans.reference_sql import reference_sql
 from faregrid.streaming import jobs as stream_jobs
 from faregrid.testing.compare import compare_rows, duckdb_tables
@@ -67,6 +67,7 @@ JOBS = {
     "coverage_gaps": landings.coverage_gaps,
     "price_elasticity": earnings.borough_elasticities,
     "zone_earning_potential": earnings.zone_potentials,
+    "income_with_waiting": waiting.hourly_income,
 }
 
 
