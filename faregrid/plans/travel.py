@@ -28,20 +28,25 @@ LEG_BITS = 12
 def shortest_chains(direct: DataFrame) -> DataFrame:
     """The best chain between any two zones that ``direct`` (origin, target, chain) links.
 
-    Each turn joins the best chains end to end, which doubles their length, so a
-    few turns reach every zone.  It ends when a turn finds no new or better chain.
+    Each turn adds one direct pair to the end of those chains that the turn
+    before found or improved.  It ends when a turn finds no new or better chain.
     """
     spark, path = direct.sparkSession, work_dir(direct.sparkSession, "zone-chains")
-    best, before, turn = direct, None, 0
+    onward = direct.selectExpr("origin AS middle", "target AS further", "chain AS leg")
+    best, turn = direct.withColumn("is_new", F.lit(True)), 0
     while True:
-        size = best.agg(F.count("*"), F.sum(F.col("chain").cast("decimal(38,0)"))).first()
-        if size == before:
-            return best
-        onward = best.selectExpr("origin AS middle", "target AS further", "chain AS rest")
-        longer = best.join(onward, F.col("target") == F.col("middle")).selectExpr("origin", "further AS target", "chain + rest AS chain")
+        longer = (
+            best.where("is_new")
+            .join(onward, F.col("target") == F.col("middle"))
+            .selectExpr("origin", "further AS target", "NULL AS known", "chain + leg AS chain")
+        )
         turn += 1
-        best.unionByName(longer).groupBy("origin", "target").agg(F.min("chain").alias("chain")).write.parquet(f"{path}/{turn}")
-        best, before = spark.read.parquet(f"{path}/{turn}"), size
+        best.selectExpr("origin", "target", "chain AS known", "chain").unionByName(longer).groupBy("origin", "target").agg(
+            F.min("chain").alias("chain"), F.min("known").alias("known")
+        ).selectExpr("origin", "target", "chain", "known IS NULL OR chain < known AS is_new").write.parquet(f"{path}/{turn}")
+        best = spark.read.parquet(f"{path}/{turn}")
+        if best.where("is_new").isEmpty():
+            return best.drop("is_new")
 
 
 def zone_travel_times(fact: DataFrame, direct_trips: int = DIRECT_TRIPS) -> DataFrame:

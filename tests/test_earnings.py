@@ -7,7 +7,6 @@ import pytest
 from faregrid.plans import earnings, jobs, refresh
 from faregrid.plans.reference_sql import reference_sql
 from faregrid.testing.compare import compare_rows, duckdb_tables
-from faregrid.testing.compare import compare_rows
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
