@@ -2,11 +2,11 @@
 
 A template is the wording of a license or notice in which
 ``<<beginOptional>>...<<endOptional>>`` may be absent and
-``<<var;name="...";match=".{0,12}">>`` stands for up to that many words.  It is
-compiled into an automaton over words: every path from its first to its last
-state spells one accepted wording, so all mandatory words must be there, in
-order, with nothing in between.  Besides, short key phrases are counted
-wherever they stand.
+``<<var;name="...";match=".{0,12}">>`` stands for up to that many words, or with
+``[0-9]`` in place of the dot for as many numbers.  It is compiled into an
+automaton over words: every path from its first to its last state spells one
+accepted wording, so all mandatory words must be there, in order, with nothing
+in between.  Besides, short key phrases are counted wherever they stand.
 
 Words are runs of letters, digits and non-ASCII characters, A-Z in lower case.
 Null and empty texts have no words, no labels and score 0.
@@ -33,6 +33,8 @@ TO_WORDS = bytes(
     c + 32 if 0x41 <= c <= 0x5A else c if 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A or c >= 0x80 else 0x20
     for c in range(256)
 )
+#: Stands for any number in a template; no word contains its sign.
+NUMBER = b"#"
 MARKUP = re.compile(r"<<(beginOptional|endOptional|var);?([^>]*)>>")
 
 FOUND = T.StructType(
@@ -64,7 +66,7 @@ class Automaton:
     """States 0..n; from state i a word leads on, or a skip leads on without one."""
 
     label: str
-    words: list[bytes | None]  # the word that leads from i to i + 1; None: any word
+    words: list[bytes | None]  # the word that leads from i to i + 1; None: any word, NUMBER: any number
     skips: dict[int, set[int]]  # where i leads without reading a word
     anchor: tuple[int, bytes]  # the state before the longest run of mandatory words, and the run
     anchor_reach: int  # the most words that can stand before the run
@@ -88,7 +90,8 @@ class Automaton:
             if i == len(words) or not states:
                 break
             here = words[i]
-            states = self.open({s + 1 for s in states if s < len(self.words) and self.words[s] in (None, here)})
+            accepted = (None, here, NUMBER if here.isdigit() else here)
+            states = self.open({s + 1 for s in states if s < len(self.words) and self.words[s] in accepted})
         return end
 
 
@@ -115,9 +118,10 @@ def compile_template(label: str, template: str) -> Automaton:
         elif mark[1] == "endOptional":
             skips.setdefault(opened.pop(), set()).add(len(words))
         else:
-            least, most = map(int, re.search(r"\.\{(\d+),(\d+)\}", mark[2]).groups())
+            kind, *bounds = re.search(r'match="(\.|\[0-9\])\{(\d+),(\d+)\}"', mark[2]).groups()
+            least, most = map(int, bounds)
             begin = len(words)
-            words += [None] * most
+            words += [None if kind == "." else NUMBER] * most
             for state in range(begin + least, begin + most):
                 skips.setdefault(state, set()).add(begin + most)
     if opened or not runs:

@@ -6,6 +6,8 @@ All credentials, addresses and numbers here are made up for the tests.
 import random
 import re
 
+import pytest
+
 from faregrid.llm import licenses, personal_data, secret_scan
 from faregrid.llm.boosting import fit
 from faregrid.llm.spans import listed
@@ -161,6 +163,72 @@ def test_license_lines_have_labels():
     assert not licenses.scan(b"not under the MIT License", licenses.PHRASES, licenses.standard_templates())[5]
 
 
+#: Notices as they stand in source files, with comment signs and made-up names.
+NOTICES = {
+    "bsd-3-clause": """Copyright (c) 2020, Example Works
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:
+ *  * Redistributions of source code must retain the above copyright notice,
+ *    this list of conditions and the following disclaimer.
+ *  * Redistributions in binary form must reproduce the above copyright notice,
+ *    this list of conditions and the following disclaimer in the documentation
+ *    and/or other materials provided with the distribution.
+ *  * Neither the name of Example Works nor the names of its contributors may be
+ *    used to endorse or promote products derived from this software without
+ *    specific prior written permission.
+ * THIS SOFTWARE IS PROVIDED BY EXAMPLE WORKS ``AS IS'' AND ANY EXPRESS OR IMPLIED
+ * WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+ * MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
+ * SHALL EXAMPLE WORKS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+ * EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT
+ * OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+ * INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+ * STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+ * OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
+    "mpl-2.0": """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "lgpl": """This library is free software; you can redistribute it and/or modify it under the
+terms of the GNU Lesser General Public License as published by the Free Software Foundation;
+either version 2.1 of the License, or (at your option) any later version.""",
+    "gpl": """Example is free software: you can redistribute it and/or modify it under the terms of
+the GNU General Public License as published by the Free Software Foundation, either version 3 of
+the License, or (at your option) any later version.""",
+    "cc0": "To the extent possible under law, Example Works has waived all copyright and related or neighboring rights to this text.",
+    "cc-by-sa": "This page is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "apache-2.0": """// Licensed under the Apache License, Version 2.0 (the "License");
+// you may not use this file except in compliance with the License.
+// You may obtain a copy of the License at
+//     http://www.apache.org/licenses/LICENSE-2.0
+// Unless required by applicable law or agreed to in writing, software
+// distributed under the License is distributed on an "AS IS" BASIS,
+// WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+// See the License for the specific language governing permissions and
+// limitations under the License.""",
+}
+
+
+@pytest.mark.parametrize("label", NOTICES)
+def test_notices_match_whole_and_only_with_all_words(label):
+    def found(text: str) -> tuple[set, float]:
+        *_, matches, score = licenses.scan(text.encode(), {}, licenses.standard_templates())
+        return {match[0] for match in matches}, score
+
+    labels, score = found(NOTICES[label])
+    assert labels == {label} and score > 0.9
+    changed = NOTICES[label].replace("under", "beyond").replace("source and binary", "source").replace("is subject to", "is beyond")
+    assert changed != NOTICES[label]
+    assert found(changed) == (set(), 0.0)
+
+
+def test_versions_are_numbers():
+    def labels(text: str) -> list:
+        return [match[0] for match in licenses.scan(text.encode(), {}, licenses.standard_templates())[5]]
+
+    assert labels("Licensed under CC BY 4.0, see below") == ["cc-by"]
+    assert labels("Licensed under CC BY nothing at all") == labels("Licensed under CC BY-NC as agreed") == []
+
+
 def test_template_automaton_takes_every_wording():
     template = licenses.compile_template("t", 'one <<beginOptional>>two <<var;name="v";match=".{1,2}">><<endOptional>> three four')
     accepted = {"one three four", "one two x three four", "one two x y three four"}
