@@ -80,7 +80,8 @@ def _slice(value: Column) -> Column:
 def _with_groups(df: DataFrame, groupings: Sequence[Grouping], value: Column) -> DataFrame:
     """One row per row and grouping it takes part in, with its group as a struct.
 
-    Structs with NULL members are equal to each other, as groups are.
+    Structs with NULL members are equal to each other, as groups are.  The
+    value and its slice are computed once per row, before it is repeated.
     """
     kinds = {name: df.schema[name].dataType for grouping in groupings for name in grouping.keys}
 
@@ -91,10 +92,11 @@ def _with_groups(df: DataFrame, groupings: Sequence[Grouping], value: Column) ->
 
     groups = [group(number, grouping) for number, grouping in enumerate(groupings)]
     if len(groups) > 1:
-        rows = df.withColumn(_G, F.explode(F.array(*groups))).where(F.col(_G).isNotNull())
+        rows = _with_value(df, value).select("*", F.inline(F.array(F.struct(_slice(F.col(_V)).alias(_SLICE)))))
+        rows = rows.withColumn(_G, F.explode(F.array(*groups))).where(F.col(_G).isNotNull())
     else:
         rows = df.withColumn(_G, groups[0]).where(F.col(_G).isNotNull())
-    rows = _with_value(rows, value).withColumn(_SLICE, _slice(F.col(_V)))
+        rows = _with_value(rows, value).withColumn(_SLICE, _slice(F.col(_V)))
     return rows.withColumn(_BRACKET, F.shiftright(_SLICE, SLICE_BITS))
 
 

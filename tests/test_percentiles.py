@@ -94,3 +94,18 @@ def test_groupings_share_their_passes(spark):
         alone = grouped_percentiles(df if number < 2 else df.where(some), grouping.keys, F.col("x"), ps, aggs)
         found = together.where(F.col("grouping") == number).select(*alone.columns)
         assert sorted(map(str, found.collect())) == sorted(map(str, alone.collect()))
+
+
+def test_value_is_computed_once_per_row_for_all_groupings(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(x):
+        calls.add(1)
+        return float(x)
+
+    rows = spark.range(100).selectExpr("id AS x", "id % 2 AS a", "id % 5 AS b")
+    groupings = [Grouping(["a"]), Grouping(["b"]), Grouping(["a", "b"])]
+    found = percentiles_per_grouping(rows, groupings, counted("x"), {"p": 0.5})
+    assert {(r.a, r.p) for r in found.where("grouping = 0").collect()} == {(0, 49.0), (1, 50.0)}
+    assert calls.value <= 3 * 100  # once per row and read, however many groupings there are
